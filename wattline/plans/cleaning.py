@@ -158,8 +158,9 @@ FROM g LEFT JOIN h USING (series_id, ts)
 """
 
 
-def clean_sql(hourly_sql: str) -> str:
+def clean_sql(hourly_sql: str, weekly: bool = True) -> str:
     """Reference SQL of the cleaning chain over any hourly-means query."""
+    fill = "lag(value, 168) OVER (PARTITION BY series_id ORDER BY ts)" if weekly else "NULL"
     return f"""
 WITH h AS ({hourly_sql}),
 b AS (SELECT series_id, min(ts) AS lo, max(ts) AS hi FROM h GROUP BY 1),
@@ -167,7 +168,7 @@ g AS (SELECT series_id, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS ts F
 d AS (SELECT g.series_id, g.ts, h.value FROM g LEFT JOIN h USING (series_id, ts)),
 s AS (
   SELECT series_id, ts, value AS v0,
-         coalesce(value, lag(value, 168) OVER (PARTITION BY series_id ORDER BY ts)) AS v
+         coalesce(value, {fill}) AS v
   FROM d),
 k AS (
   SELECT *, epoch_us(ts) / 3.6e9 AS t,
