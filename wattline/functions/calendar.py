@@ -32,9 +32,12 @@ def local_date(ts: str | Column = "ts", tz: str = LOCAL_TZ) -> Column:
     return F.to_date(local_time(ts, tz))
 
 
-def calendar_parts(ts: str | Column = "ts", tz: str = LOCAL_TZ) -> dict[str, Column]:
-    """Local hour, weekday (Monday 0), month, day of year and weekend flag."""
-    lt = local_time(ts, tz)
+def calendar_parts(ts: str | Column = "ts", tz: str = LOCAL_TZ, local: Column | None = None) -> dict[str, Column]:
+    """Local hour, weekday (Monday 0), month, day of year and weekend flag.
+
+    ``local`` may carry an already converted wall-clock time, to convert only once.
+    """
+    lt = local_time(ts, tz) if local is None else local
     dow = F.weekday(lt)
     return {
         "hour": F.hour(lt).cast("int"),

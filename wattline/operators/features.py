@@ -54,20 +54,20 @@ def diff_columns(diffs=LAG_DIFFS) -> dict[str, Column]:
     return {name: F.col(f"lag_{a}") - F.col(f"lag_{b}") for name, a, b in diffs}
 
 
-def calendar_columns(tz: str = cal.LOCAL_TZ) -> dict[str, Column]:
-    return cal.calendar_parts("ts", tz)
+def calendar_columns(tz: str = cal.LOCAL_TZ, local: Column | None = None) -> dict[str, Column]:
+    return cal.calendar_parts("ts", tz, local)
 
 
-def cyclic_columns(tz: str = cal.LOCAL_TZ) -> dict[str, Column]:
-    parts = cal.calendar_parts("ts", tz)
+def cyclic_columns(tz: str = cal.LOCAL_TZ, local: Column | None = None) -> dict[str, Column]:
+    parts = cal.calendar_parts("ts", tz, local)
     out = {}
     for name, part, period in (("hour", parts["hour"], 24), ("month", parts["month"], 12), ("dow", parts["dow"], 7)):
         out[f"{name}_sin"], out[f"{name}_cos"] = cal.cyclic(part, period)
     return out
 
 
-def holiday_columns(tz: str = cal.LOCAL_TZ) -> dict[str, Column]:
-    day = cal.local_date("ts", tz)
+def holiday_columns(tz: str = cal.LOCAL_TZ, local: Column | None = None) -> dict[str, Column]:
+    day = cal.local_date("ts", tz) if local is None else F.to_date(local)
     return {"local_date": day, "is_holiday": cal.is_holiday(day)}
 
 
@@ -79,21 +79,41 @@ def add_rolling(grid: DataFrame, keys=("series_id",)) -> DataFrame:
     return grid.select("*", *[c.alias(n) for n, c in rolling_columns(keys=keys).items()])
 
 
-def feature_table(history: DataFrame, tz: str = cal.LOCAL_TZ, keys=("series_id",)) -> DataFrame:
-    """Grid of each stored series with the target and all 19 features, incomplete rows kept."""
+WINDOWED = ("lag_24", "lag_48", "lag_72", "lag_168", "lag_336", "rolling_24h", "rolling_7d", "rolling_24h_std")
+
+
+def _windowed(history: DataFrame, keys) -> DataFrame:
     grid = densify(history.select(*keys, "ts", "value"), keys=keys)
-    windowed = grid.select(
+    return grid.select(
         *keys, "ts", "value",
         *[c.alias(n) for n, c in lag_columns(keys=keys).items()],
         *[c.alias(n) for n, c in rolling_columns(keys=keys).items()],
     )
-    derived = {**cyclic_columns(tz), **calendar_columns(tz), **holiday_columns(tz), **diff_columns()}
-    return windowed.select(*keys, "ts", "value", *[derived[n].alias(n) if n in derived else F.col(n) for n in FEATURES])
+
+
+def _with_derived(windowed: DataFrame, tz: str, keys) -> DataFrame:
+    """Calendar, cyclic, holiday and difference features from one local-time conversion."""
+    staged = windowed.withColumn("_local", cal.local_time("ts", tz))
+    local = F.col("_local")
+    derived = {
+        **cyclic_columns(tz, local), **calendar_columns(tz, local), **holiday_columns(tz, local), **diff_columns(),
+    }
+    return staged.select(*keys, "ts", "value", *[derived[n].alias(n) if n in derived else F.col(n) for n in FEATURES])
+
+
+def feature_table(history: DataFrame, tz: str = cal.LOCAL_TZ, keys=("series_id",)) -> DataFrame:
+    """Grid of each stored series with the target and all 19 features, incomplete rows kept."""
+    return _with_derived(_windowed(history, keys), tz, keys)
 
 
 def build_features(history: DataFrame, tz: str = cal.LOCAL_TZ, keys=("series_id",)) -> DataFrame:
-    """One row per series and hour with the target and every feature present."""
-    return feature_table(history, tz, keys).dropna(subset=[TARGET, *FEATURES])
+    """One row per series and hour with the target and every feature present.
+
+    Only the target and the windowed features can be NULL, so incomplete rows are
+    dropped before the calendar features are derived for the rows that remain.
+    """
+    complete = _windowed(history, keys).dropna(subset=[TARGET, *WINDOWED])
+    return _with_derived(complete, tz, keys)
 
 
 def split_instant(at: dt.datetime = SPLIT_AT, tz: str = cal.LOCAL_TZ) -> Column:

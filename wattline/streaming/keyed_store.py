@@ -32,6 +32,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     )
 
 
+def _write(df: DataFrame, path: str, dynamic: bool) -> None:
+    """Cluster rows by partition so each partition is written by one task, as few files."""
+    writer = df.repartition(*PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
 def merge_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -39,31 +47,24 @@ def merge_batch(
     staging: str,
     resolve: Callable[[DataFrame], DataFrame],
     columns: list[str],
-    buckets: int = 8,
+    buckets: int = 4,
 ) -> None:
     """Merge ``batch`` into the table at ``path``; ``resolve`` keeps one row per key."""
+    if not _exists(spark, path):
+        _write(with_partitions(resolve(batch.select(*columns)), buckets), path, dynamic=True)
+        return
     new = with_partitions(batch.select(*columns), buckets).persist()
     try:
         touched = [tuple(r) for r in new.select(*PARTITIONS).distinct().collect()]
         if not touched:
             return
-        if _exists(spark, path):
-            stored = spark.read.parquet(path)
-            part = F.concat_ws("/", F.col("day").cast("string"), F.col("bucket").cast("string"))
-            wanted = part.isin(*[f"{d}/{b}" for d, b in touched])
-            combined = stored.filter(wanted).select(*columns).unionByName(new.select(*columns))
-        else:
-            combined = new.select(*columns)
-        merged = resolve(combined)
-        staged = with_partitions(merged, buckets)
-        staged.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(staging)
-        (
-            spark.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITIONS)
-            .parquet(path)
-        )
+        part = F.concat_ws("/", F.col("day").cast("string"), F.col("bucket").cast("string"))
+        wanted = part.isin(*[f"{d}/{b}" for d, b in touched])
+        stored = spark.read.parquet(path).filter(wanted).select(*columns)
+        merged = resolve(stored.unionByName(new.select(*columns)))
+        # The live partitions are read by this job, so the merged rows are staged first.
+        _write(with_partitions(merged, buckets), staging, dynamic=False)
+        _write(spark.read.parquet(staging), path, dynamic=True)
     finally:
         new.unpersist()
 
