@@ -40,3 +40,14 @@ def test_forecast_rows_do_not_look_ahead(spark, root):
 
     bt = f.forecast_backtest(spark, root)
     assert bt.filter(F.col("ts") - F.expr("INTERVAL 168 HOURS") > F.col("origin")).count() == 0
+
+
+@pytest.mark.parametrize("job,sql,key", [
+    (f.forecast_skipped_series, f.FORECAST_SKIPPED_SERIES_SQL, ["series_id"]),
+    (f.forecast_run_quarantine, f.FORECAST_RUN_QUARANTINE_SQL, ["run_id", "series_id", "ts"]),
+], ids=["forecast_skipped_series", "forecast_run_quarantine"])
+def test_reports_match_reference_sql(spark, job, sql, key):
+    from tests.conftest import data_root
+
+    for scale in ("sf0.01", "sf0.1"):
+        assert_same(job(spark, data_root(scale)), sql, data_root(scale), key)

@@ -25,3 +25,7 @@ def test_matches_reference_sql(spark, root, job, sql, key):
 def test_fail_rule_raises_naming_a_response(spark, root):
     with pytest.raises(Exception, match="response [0-9]+ failed"):
         i.split_responses(spark, root, on_error="fail").collect()
+
+
+def test_rejects_match_reference_sql(spark, root):
+    assert_same(i.backfill_rejects(spark, root), i.BACKFILL_REJECTS_SQL, root, ["response_id"])

@@ -21,3 +21,7 @@ def test_second_refresh_changes_nothing(spark, root):
                                     r.scalar_instant(r.read_table(spark, root, "readings"), "received_at"))
     assert again.inserted.count() == 0
     assert again.history.count() == first.history.count()
+
+
+def test_report_matches_reference_sql(spark, root):
+    assert_same(r.refresh_report(spark, root), r.REFRESH_REPORT_SQL, root, ["series_id"])

@@ -198,3 +198,37 @@ SELECT coalesce(p.series_id, o.series_id) AS series_id, coalesce(p.ts, o.ts) AS
   CASE WHEN o.series_id IS NOT NULL THEN o.prediction_date ELSE p.prediction_date END AS prediction_date
 FROM predictions p FULL OUTER JOIN o ON p.series_id = o.series_id AND p.ts = o.ts
 """
+
+
+def forecast_skipped_series(spark: SparkSession, root: str) -> DataFrame:
+    """Series the default forecaster skips, with the reason."""
+    ensure_utc(spark)
+    return seasonal_naive_next(read_table(spark, root, "history")).skipped.select(
+        "series_id", "last_ts", "present", "known", "reason"
+    )
+
+
+def forecast_run_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Waiting forecast runs rejected for offering one hour twice, with the repeated keys."""
+    ensure_utc(spark)
+    _, quarantined = store.apply_forecast_runs(
+        read_table(spark, root, "predictions"), read_table(spark, root, "incoming_forecasts")
+    )
+    return quarantined
+
+
+FORECAST_SKIPPED_SERIES_SQL = """
+WITH a AS (SELECT series_id, max(ts) AS last_ts FROM history GROUP BY 1),
+c AS (SELECT a.series_id, a.last_ts, count(h.ts) AS present, count(h.value) AS known
+      FROM a LEFT JOIN history h ON h.series_id = a.series_id
+        AND h.ts > a.last_ts - INTERVAL 168 HOUR AND h.ts <= a.last_ts
+      GROUP BY 1, 2)
+SELECT series_id, last_ts, present, known,
+  CASE WHEN present < 168 THEN 'context is not 168 consecutive stored hours'
+       ELSE 'context holds a NULL value' END AS reason
+FROM c WHERE present < 168 OR known < 168
+"""
+
+FORECAST_RUN_QUARANTINE_SQL = """
+SELECT run_id, series_id, ts, count(*) AS n FROM incoming_forecasts GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""

@@ -184,3 +184,24 @@ WHERE c.fill_method <> 'missing'
 
 
 REFRESH_FROM_RESPONSES_SQL = _refresh_from_responses_sql()
+
+
+def refresh_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed series: hourly rows a refresh offers, inserts and holds back."""
+    return run_refresh(spark, root).report
+
+
+def _refresh_report_sql() -> str:
+    body = REFRESH_HISTORY_SQL.split("UNION ALL", 1)[1]
+    offered = body.replace("SELECT c.series_id, c.ts, c.value, 'feed' FROM", "SELECT c.series_id, c.ts FROM", 1)
+    offered = offered.split("  AND NOT EXISTS")[0]
+    return f"""
+WITH o AS ({offered}),
+i AS (SELECT * FROM o WHERE NOT EXISTS (SELECT 1 FROM history h WHERE h.series_id = o.series_id AND h.ts = o.ts))
+SELECT o.series_id, count(*) AS offered, coalesce(max(ic.n), 0) AS inserted, CAST(0 AS BIGINT) AS held_back
+FROM o LEFT JOIN (SELECT series_id, count(*) AS n FROM i GROUP BY 1) ic USING (series_id)
+GROUP BY 1
+"""
+
+
+REFRESH_REPORT_SQL = _refresh_report_sql()

@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.operators import features as feat
@@ -75,8 +75,13 @@ def legacy_gbt_experiment(spark: SparkSession, root: str, scored_path: str | Non
     both = gbt.select(F.lit(BASELINE).alias("model_name"), "mae", "n").unionByName(
         naive.select(F.lit("seasonal_naive").alias("model_name"), "mae", F.lit(None).cast("long").alias("n"))
     )
-    base = gbt.select(F.col("mae").alias("_base"), F.col("n").alias("_n"))
-    out = both.crossJoin(F.broadcast(base))
+    # Two rows: the baseline's MAE and test count are spread to both with a window.
+    pair = Window.partitionBy(F.lit(0))
+    out = both.select(
+        "model_name", "mae",
+        F.max(F.when(F.col("model_name") == BASELINE, F.col("mae"))).over(pair).alias("_base"),
+        F.max("n").over(pair).alias("_n"),
+    )
     gain = F.col("_base") - F.col("mae")
     return out.select(
         "model_name", "mae", gain.alias("gain"),

@@ -51,7 +51,7 @@ def merge_batch(
 ) -> None:
     """Merge ``batch`` into the table at ``path``; ``resolve`` keeps one row per key."""
     if not _exists(spark, path):
-        _write(with_partitions(resolve(batch.select(*columns)), buckets), path, dynamic=True)
+        _write(with_partitions(resolve(batch.select(*columns)), buckets), path, dynamic=False)
         return
     new = with_partitions(batch.select(*columns), buckets).persist()
     try:
