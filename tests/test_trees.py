@@ -57,3 +57,23 @@ def test_early_stopping_uses_at_most_the_drawn_trees(spark, split):
     table, _ = trees.tune(spark, train, folds, space, n_trials=1, n_splits=2, early_stopping=True)
     pdf = table.toPandas()
     assert (pdf["trees_used"] <= pdf["n_estimators"]).all()
+
+
+def test_tree_jobs_on_stored_history(spark, root):
+    from wattline.plans import trees as jobs
+
+    few = trees.GBTParams(n_estimators=3, learning_rate=0.3, max_depth=3)
+    fit = jobs.fit_gbt_baseline(spark, root, few).first()
+    assert fit.n_trees == 3 and fit.n_train > 0 and math.isfinite(fit.train_mae)
+    train = jobs.split_features(spark, root).filter(F.col("part") == "train")
+    mean = train.agg(F.avg("value")).first()[0]
+    spread = train.agg(F.avg(F.abs(F.col("value") - F.lit(mean)))).first()[0]
+    assert fit.train_mae < spread
+    legacy = {r.model_name: r for r in jobs.legacy_gbt_experiment(spark, root, params=few).collect()}
+    assert set(legacy) == {"gbt_baseline", "seasonal_naive"}
+    assert legacy["gbt_baseline"].gain == 0 and legacy["gbt_baseline"].n_test == legacy["seasonal_naive"].n_test
+    trip = jobs.model_roundtrip(spark, root, few).toPandas()
+    assert len(trip) == legacy["gbt_baseline"].n_test and (trip["before"] == trip["after"]).all()
+    scored = jobs.score_models(spark, root, few)
+    assert scored.groupBy("model_name", "series_id", "ts").count().filter("count > 1").count() == 0
+    assert scored.filter("model_name = 'gbt_baseline'").count() == legacy["gbt_baseline"].n_test

@@ -48,10 +48,10 @@ def baseline_model(spark: SparkSession, root: str, params: trees.GBTParams = tre
     return model, path
 
 
-def fit_gbt_baseline(spark: SparkSession, root: str) -> DataFrame:
+def fit_gbt_baseline(spark: SparkSession, root: str, params: trees.GBTParams = trees.GBTParams()) -> DataFrame:
     """Fit the baseline trees on all series' training rows and report the fit."""
     train = split_features(spark, root).filter(F.col("part") == "train")
-    model, _ = baseline_model(spark, root)
+    model, _ = baseline_model(spark, root, params)
     scored = trees.score(model, train, BASELINE)
     return scored.groupBy("model_name").agg(
         F.count(F.lit(1)).alias("n_train"),
@@ -59,7 +59,9 @@ def fit_gbt_baseline(spark: SparkSession, root: str) -> DataFrame:
     ).select("model_name", "n_train", F.lit(trees.trees_in(model)).cast("int").alias("n_trees"), "train_mae")
 
 
-def legacy_gbt_experiment(spark: SparkSession, root: str, scored_path: str | None = None) -> DataFrame:
+def legacy_gbt_experiment(
+    spark: SparkSession, root: str, scored_path: str | None = None, params: trees.GBTParams = trees.GBTParams(),
+) -> DataFrame:
     """Train on hours before 2025 (Paris time), score later hours, compare with last week."""
     rows = split_features(spark, root)
     train = rows.filter(F.col("part") == "train")
@@ -67,7 +69,7 @@ def legacy_gbt_experiment(spark: SparkSession, root: str, scored_path: str | Non
     if train.limit(1).count() == 0 or test.limit(1).count() == 0:
         log.warning("legacy_gbt_experiment: no train or no test rows; nothing to report")
         return spark.createDataFrame([], "model_name string, mae double, gain double, gain_pct double, n_test bigint")
-    model, _ = baseline_model(spark, root)
+    model, _ = baseline_model(spark, root, params)
     scored = trees.score(model, test, BASELINE)
     scored.write.mode("overwrite").parquet(scored_path or work_dir(spark, "legacy-scored"))
     gbt = scored.agg(F.avg(F.abs(F.col("prediction") - F.col("value"))).alias("mae"), F.count(F.lit(1)).alias("n"))
@@ -90,11 +92,11 @@ def legacy_gbt_experiment(spark: SparkSession, root: str, scored_path: str | Non
     )
 
 
-def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+def model_roundtrip(spark: SparkSession, root: str, params: trees.GBTParams = trees.GBTParams()) -> DataFrame:
     """Save the baseline with its parameters, reload it in a new session, score with both."""
-    model, _ = baseline_model(spark, root)
+    model, _ = baseline_model(spark, root, params)
     folder = work_dir(spark, "model-roundtrip")
-    trees.save(spark, model, trees.GBTParams(), folder)
+    trees.save(spark, model, params, folder)
     other = spark.newSession()
     reloaded, _ = trees.load(other, folder)
     test = split_features(spark, root).filter(F.col("part") == "test")
@@ -103,10 +105,10 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return before.join(after, ["series_id", "ts"])
 
 
-def score_models(spark: SparkSession, root: str) -> DataFrame:
+def score_models(spark: SparkSession, root: str, params: trees.GBTParams = trees.GBTParams()) -> DataFrame:
     """Every stored tree model on every test row, as one long table."""
     test = split_features(spark, root).filter(F.col("part") == "test")
-    baseline_model(spark, root)
+    baseline_model(spark, root, params)
     scored = None
     for name in (BASELINE, TUNED, TUNED_ES):
         path = model_store(spark, root, name)
