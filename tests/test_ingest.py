@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from wattline.plans import ingest as i
@@ -29,3 +30,20 @@ def test_fail_rule_raises_naming_a_response(spark, root):
 
 def test_rejects_match_reference_sql(spark, root):
     assert_same(i.backfill_rejects(spark, root), i.BACKFILL_REJECTS_SQL, root, ["response_id"])
+
+
+def test_csv_round_trip_is_exact(spark, root, tmp_path):
+    from wattline.plans.cleaning import clean_hourly_series
+    from wattline.sources.csv_series import read_series_csv, write_series_csv
+
+    clean = clean_hourly_series(spark, root).select("series_id", "ts", "value")
+    # Made-up values that stress the text form of doubles.
+    odd = spark.createDataFrame(
+        [("z", h, v) for h, v in enumerate([0.1 + 0.2, 1e-300, -123456.78901234567, None])],
+        "series_id string, h int, value double")
+    odd = odd.select("series_id", F.timestamp_seconds(F.col("h") * 3600).alias("ts"), "value")
+    written = clean.unionByName(odd)
+    path = str(tmp_path / "csv")
+    write_series_csv(written, path)
+    back = read_series_csv(spark, path)
+    assert written.exceptAll(back).count() == 0 and back.exceptAll(written).count() == 0
