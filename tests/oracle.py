@@ -45,6 +45,11 @@ def assert_same(spark_df, sql: str, root: str, key: list[str] | None, rel: float
         assert not got.duplicated(key).any(), "duplicate keys in result"
     for c in got.columns:
         a, b = got[c], want[c]
+        if len(a) and hasattr(a.iloc[0], "__len__") and not isinstance(a.iloc[0], str):
+            x = np.array([np.asarray(v, dtype=float) for v in a])
+            y = np.array([np.asarray(v, dtype=float) for v in b])
+            assert x.shape == y.shape and np.allclose(x, y, rtol=rel, atol=abs_, equal_nan=True), f"arrays differ in {c}"
+            continue
         if pd.api.types.is_float_dtype(a) or pd.api.types.is_float_dtype(b):
             a = pd.to_numeric(a, errors="coerce").astype(float).to_numpy()
             b = pd.to_numeric(b, errors="coerce").astype(float).to_numpy()

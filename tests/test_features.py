@@ -17,6 +17,7 @@ CASES = [
     (f.build_features, f.BUILD_FEATURES_SQL, ["series_id", "ts"]),
     (f.time_split, f.TIME_SPLIT_SQL, ["series_id", "ts"]),
     (f.expanding_folds, f.EXPANDING_FOLDS_SQL, ["series_id", "fold", "ts"]),
+    (f.assemble_vectors, f.ASSEMBLE_VECTORS_SQL, ["series_id", "ts"]),
 ]
 
 

@@ -247,3 +247,13 @@ SELECT series_id, CAST(fold AS INTEGER) AS fold, ts,
   CASE WHEN pos < n - (5 - fold) * step THEN 'train' ELSE 'validate' END AS role
 FROM f WHERE step > 0 AND pos < n - (4 - fold) * step
 """
+
+ASSEMBLE_VECTORS_SQL = f"""
+SELECT series_id, ts, CASE WHEN ts < {SPLIT_SQL} THEN 'train' ELSE 'test' END AS part,
+  [hour_sin, hour_cos, month_sin, month_cos, dow_sin, dow_cos,
+   CAST(day_of_year AS DOUBLE), CAST(is_weekend AS DOUBLE), CAST(is_holiday AS DOUBLE),
+   lag_24, lag_48, lag_72, lag_168, lag_336, rolling_24h, rolling_7d, rolling_24h_std,
+   diff_24_48, diff_24_168] AS features,
+  value AS label
+FROM ({BUILD_FEATURES_SQL})
+"""
