@@ -51,3 +51,27 @@ def test_reports_match_reference_sql(spark, job, sql, key):
 
     for scale in ("sf0.01", "sf0.1"):
         assert_same(job(spark, data_root(scale)), sql, data_root(scale), key)
+
+
+def test_upsert_rewrites_only_touched_months(spark, root, tmp_path):
+    import os
+
+    from wattline.sources.tables import write_partitioned
+
+    table = str(tmp_path / "predictions")
+    write_partitioned(f.read_table(spark, root, "predictions"), table)
+    months = sorted(d for d in os.listdir(table) if d.startswith("month="))
+    stamps = {m: sorted(os.path.getmtime(os.path.join(table, m, x)) for x in os.listdir(os.path.join(table, m)))
+              for m in months}
+    history = f.read_table(spark, root, "history")
+    rows = f.fc.prediction_rows(f.seasonal_naive_next(history).forecasts, f.scalar_instant(history))
+    touched = {f"month={r[0]}" for r in rows.select(f.F.date_format("ts", "yyyy-MM")).distinct().collect()}
+    f.forecast_next_48h(spark, root, table_path=table, staging_path=str(tmp_path / "staging"))
+    assert not os.path.exists(tmp_path / "staging")
+    for m in months:
+        if m not in touched:
+            now = sorted(os.path.getmtime(os.path.join(table, m, x)) for x in os.listdir(os.path.join(table, m)))
+            assert now == stamps[m], m
+    full = spark.read.parquet(table).drop("month")
+    want = f.forecast_next_48h(spark, root)
+    assert full.exceptAll(want).count() == 0 and want.exceptAll(full).count() == 0

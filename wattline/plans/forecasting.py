@@ -7,15 +7,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattline.operators import forecast as fc
 from wattline.operators import store, windows
-from wattline.session import ensure_utc
+from wattline.schemas import PREDICTIONS
+from wattline.session import ensure_utc, work_dir
 from wattline.sources.tables import overwrite_touched_partitions, read_table, scalar_instant
 
 log = logging.getLogger(__name__)
 
 
+PREDICTIONS_BY_MONTH = T.StructType(PREDICTIONS.fields + [T.StructField("month", T.StringType())])
+
+
 @dataclass
 class Forecast:
     forecasts: DataFrame
@@ -34,27 +39,37 @@ def forecast_seasonal_naive(spark: SparkSession, root: str) -> DataFrame:
     return result.forecasts.select("series_id", "step", "ts", "predicted_value", "q10", "q50", "q90")
 
 
+def upsert_into_table(spark: SparkSession, table_path: str, rows: DataFrame, staging_path: str) -> DataFrame:
+    """Upsert forecast rows into a month-partitioned predictions table at ``table_path``.
+
+    Only the months that receive rows are read, merged and rewritten; the other months'
+    files are left as they are. Returns the whole table after the upsert.
+    """
+    months = [r[0] for r in rows.select(F.date_format("ts", "yyyy-MM")).distinct().collect()]
+    current = spark.read.schema(PREDICTIONS_BY_MONTH).parquet(table_path).filter(F.col("month").isin(*months))
+    merged = store.upsert(current.drop("month"), rows)
+    overwrite_touched_partitions(spark, merged, table_path, staging_path)
+    return spark.read.schema(PREDICTIONS_BY_MONTH).parquet(table_path).drop("month")
+
+
 def forecast_next_48h(
     spark: SparkSession, root: str, run_at: Column | None = None, table_path: str | None = None,
     staging_path: str | None = None,
 ) -> DataFrame:
     """Forecast every series and upsert the rows into predictions.
 
-    ``run_at`` defaults to the latest stored hour. With ``table_path`` the upsert is also
-    persisted, rewriting only the month partitions that receive rows.
+    ``run_at`` defaults to the latest stored hour. Without ``table_path`` the result is the
+    stored predictions table after the upsert. With it, the upsert goes into that
+    month-partitioned table, rewriting only the months that receive rows.
     """
     ensure_utc(spark)
     history = read_table(spark, root, "history")
-    predictions = read_table(spark, root, "predictions")
     run_at = scalar_instant(history) if run_at is None else run_at
     result = seasonal_naive_next(history)
     rows = fc.prediction_rows(result.forecasts, run_at)
-    after = store.upsert(predictions, rows)
     if table_path:
-        touched = rows.select(F.date_format("ts", "yyyy-MM").alias("month")).distinct()
-        changed = after.withColumn("month", F.date_format("ts", "yyyy-MM")).join(touched, "month", "left_semi")
-        overwrite_touched_partitions(spark, changed, table_path, staging_path or f"{table_path}-staging")
-    return after
+        return upsert_into_table(spark, table_path, rows, staging_path or work_dir(spark, "predictions-staging"))
+    return store.upsert(read_table(spark, root, "predictions"), rows)
 
 
 def forecast_backtest(

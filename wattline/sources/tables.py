@@ -66,3 +66,11 @@ def overwrite_touched_partitions(
         .partitionBy(*partition_by)
         .parquet(path)
     )
+    remove_path(spark, staging)
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library wrote earlier in the same run (a staging area)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

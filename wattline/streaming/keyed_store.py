@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.sources.tables import remove_path
+
 PARTITIONS = ("day", "bucket")
 
 
@@ -65,17 +67,10 @@ def merge_batch(
         # The live partitions are read by this job, so the merged rows are staged first.
         _write(with_partitions(merged, buckets), staging, dynamic=False)
         _write(spark.read.parquet(staging), path, dynamic=True)
-        _remove(spark, staging)
+        remove_path(spark, staging)
     finally:
         new.unpersist()
 
 
-def _remove(spark: SparkSession, staged: str) -> None:
-    """Delete a staging folder this merge wrote, once its partitions are live."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(staged)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def read_store(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
