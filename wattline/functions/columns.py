@@ -27,12 +27,6 @@ def hour_start(c: str | Column = "ts") -> Column:
     return F.date_trunc("hour", col_or(c))
 
 
-def add_hours(c: str | Column, n: int | Column) -> Column:
-    """``c + n hours`` for an integer literal or column."""
-    n = F.lit(n) if isinstance(n, int) else n
-    return F.timestamp_add("HOUR", n, col_or(c))
-
-
 def epoch_hours(c: str | Column) -> Column:
     """Hours since the epoch, as a double, for time-weighted arithmetic."""
     return F.unix_micros(col_or(c)).cast("double") / 3.6e9

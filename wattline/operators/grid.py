@@ -46,11 +46,6 @@ def densify(
     )
 
 
-def seasonal_fill_column(value: str = "value", period: int = SEASON, keys=("series_id",)) -> Column:
-    """The grid value, or the value ``period`` rows earlier as it was before filling."""
-    return F.coalesce(F.col(value), F.lag(value, period).over(series_window(keys)))
-
-
 def seasonal_fill(grid: DataFrame, period: int = SEASON, keys=("series_id",)) -> DataFrame:
     """``*keys, ts, value, filled``: one pass of 'same hour last week', not chained."""
     earlier = F.lag("value", period).over(series_window(keys))

@@ -12,6 +12,43 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
+def build_session(
+    app: str = "wattline",
+    master: str | None = None,
+    shuffle_partitions: int = 200,
+    checkpoint_dir: str | None = None,
+    extra: dict[str, str] | None = None,
+) -> SparkSession:
+    """A session with the settings these jobs are written for.
+
+    UTC session time; adaptive execution that coalesces small shuffle partitions and
+    splits skewed join partitions; RocksDB for streaming state, so per-hour aggregates
+    of a long-running stream do not live on the JVM heap.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
+    conf = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+        **(extra or {}),
+    }
+    if checkpoint_dir:
+        conf["spark.checkpoint.dir"] = checkpoint_dir
+    for k, v in conf.items():
+        builder = builder.config(k, v)
+    spark = builder.getOrCreate()
+    if checkpoint_dir:
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    return spark
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """All jobs treat timestamps as UTC instants; hour and day arithmetic needs a UTC session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
