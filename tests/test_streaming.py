@@ -71,3 +71,24 @@ def test_refresh_stream_only_adds_hours(spark, root):
     assert got.join(stored, ["series_id", "ts"], "left_anti").count() > 0
     assert got.groupBy("series_id", "ts").count().filter("count > 1").count() == 0
     assert _same(got.join(stored.select("series_id", "ts"), ["series_id", "ts"], "left_semi"), stored)
+
+
+def test_hourly_stream_resumes_after_a_stop(spark, root):
+    parts = _feed_parts(spark, root, parts=3)
+    folder = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
+    base = tempfile.mkdtemp(prefix="hourly-", dir="/tmp")
+    parts[0].coalesce(1).write.parquet(f"{folder}/part-0")
+    jobs.hourly_means(spark, f"{folder}/*", f"{base}/store", f"{base}/ck", max_files_per_trigger=1)
+    # Stopped; the rest of the feed lands, and the restarted stream picks up its state.
+    for k, part in enumerate(parts[1:], start=1):
+        part.coalesce(1).write.parquet(f"{folder}/part-{k}")
+    jobs.hourly_means(spark, f"{folder}/*", f"{base}/store", f"{base}/ck", max_files_per_trigger=1)
+    got = jobs.hourly_from_totals(jobs.read_store(spark, f"{base}/store", jobs.HOURLY_COLUMNS))
+    stats = hourly_stats(spark.read.parquet(os.path.join(root, "readings.parquet")))
+    want = stats.select("series_id", "ts", "n", "has_minute0",
+                        F.when((F.col("n") >= 4) & F.col("has_minute0"), F.col("mean")).alias("value"))
+    g = got.toPandas().sort_values(["series_id", "ts"]).reset_index(drop=True)
+    w = want.toPandas().sort_values(["series_id", "ts"]).reset_index(drop=True)
+    assert len(g) == len(w) and (g["n"].values == w["n"].values).all()
+    assert (g["value"].isna() == w["value"].isna()).all()
+    assert (g["value"] - w["value"]).abs().fillna(0).max() < 1e-6

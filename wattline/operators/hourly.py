@@ -7,7 +7,7 @@ rows (repeats and NULLs count as rows, so repeats weight the mean).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.columns import hour_start, nan_to_null
@@ -50,23 +50,17 @@ def on_the_hour(readings: DataFrame) -> DataFrame:
 def attach_hourly_mean(readings: DataFrame, min_count: int = 4) -> DataFrame:
     """Each minute-0 reading with the mean of its hour (NULL below ``min_count`` rows).
 
-    Written as one windowed aggregate over ``(series_id, hour)`` rather than an aggregate
-    joined back to the readings, so the readings are shuffled once.
+    The hour's statistics come from a partially aggregated group-by, then join back to
+    the minute-0 readings. A hot hour with many copies is thus combined map-side, and its
+    join partition can be split by adaptive skew handling since the other side holds one
+    row per hour.
     """
-    hour = Window.partitionBy("series_id", hour_start("ts"))
-    r = clean_values(readings)
-    return (
-        r.select(
-            "series_id", "ts", "value",
-            F.count(F.lit(1)).over(hour).alias("_n"),
-            F.avg("value").over(hour).alias("_mean"),
-        )
-        .filter(F.minute("ts") == 0)
-        .select(
-            "series_id", "ts", "value",
-            F.when(F.col("_n") >= min_count, F.col("_mean")).alias("hour_mean"),
-        )
+    stats = hourly_stats(readings).select(
+        "series_id", F.col("ts").alias("_hour"),
+        F.when(F.col("n") >= min_count, F.col("mean")).alias("hour_mean"),
     )
+    anchors = on_the_hour(readings).select("series_id", "ts", "value", hour_start("ts").alias("_hour"))
+    return anchors.join(stats, ["series_id", "_hour"]).select("series_id", "ts", "value", "hour_mean")
 
 
 def dedupe_first_reading(readings: DataFrame) -> DataFrame:

@@ -34,9 +34,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     )
 
 
-def _write(df: DataFrame, path: str, dynamic: bool) -> None:
-    """Cluster rows by partition so each partition is written by one task, as few files."""
-    writer = df.repartition(*PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS)
+def _write(df: DataFrame, path: str, dynamic: bool, spread: int = 1) -> None:
+    """Cluster rows by partition so each partition is written as few files.
+
+    ``spread`` > 1 splits every partition over that many tasks by a hash of the key, so a
+    hot day (a large replay or backfill) is not written by a single task.
+    """
+    salt = F.pmod(F.xxhash64("series_id", "ts"), F.lit(spread))
+    writer = df.repartition(*PARTITIONS, salt).write.mode("overwrite").partitionBy(*PARTITIONS)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
