@@ -18,5 +18,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[f.__name__ for f, _, _ in CASES])
-def test_matches_reference_sql(spark, root, job, sql, key):
+def test_matches_equivalent_sql(spark, root, job, sql, key):
     assert_same(job(spark, root), sql, root, key)

@@ -13,7 +13,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[j.__name__ for j, _, _ in CASES])
-def test_matches_reference_sql(spark, root, job, sql, key):
+def test_matches_equivalent_sql(spark, root, job, sql, key):
     assert_same(job(spark, root), sql, root, key)
 
 
@@ -46,7 +46,7 @@ def test_forecast_rows_do_not_look_ahead(spark, root):
     (f.forecast_skipped_series, f.FORECAST_SKIPPED_SERIES_SQL, ["series_id"]),
     (f.forecast_run_quarantine, f.FORECAST_RUN_QUARANTINE_SQL, ["run_id", "series_id", "ts"]),
 ], ids=["forecast_skipped_series", "forecast_run_quarantine"])
-def test_reports_match_reference_sql(spark, job, sql, key):
+def test_reports_match_equivalent_sql(spark, job, sql, key):
     from tests.conftest import data_root
 
     for scale in ("sf0.01", "sf0.1"):

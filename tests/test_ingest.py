@@ -19,7 +19,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[j.__name__ for j, _, _ in CASES])
-def test_matches_reference_sql(spark, root, job, sql, key):
+def test_matches_equivalent_sql(spark, root, job, sql, key):
     assert_same(job(spark, root), sql, root, key)
 
 
@@ -28,7 +28,7 @@ def test_fail_rule_raises_naming_a_response(spark, root):
         i.split_responses(spark, root, on_error="fail").collect()
 
 
-def test_rejects_match_reference_sql(spark, root):
+def test_rejects_match_equivalent_sql(spark, root):
     assert_same(i.backfill_rejects(spark, root), i.BACKFILL_REJECTS_SQL, root, ["response_id"])
 
 

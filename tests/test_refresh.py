@@ -11,7 +11,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[j.__name__ for j, _, _ in CASES])
-def test_matches_reference_sql(spark, root, job, sql, key):
+def test_matches_equivalent_sql(spark, root, job, sql, key):
     assert_same(job(spark, root), sql, root, key)
 
 
@@ -23,5 +23,5 @@ def test_second_refresh_changes_nothing(spark, root):
     assert again.history.count() == first.history.count()
 
 
-def test_report_matches_reference_sql(spark, root):
+def test_report_matches_equivalent_sql(spark, root):
     assert_same(r.refresh_report(spark, root), r.REFRESH_REPORT_SQL, root, ["series_id"])

@@ -101,7 +101,7 @@ def weekly_naive_mape(spark: SparkSession, root: str, min_count: int = 4, requir
     )
 
 
-# Reference SQL (DuckDB dialect) for the jobs above, over tables registered as views.
+# Equivalent SQL (DuckDB dialect) stating what each job above returns, over the tables as views.
 
 READINGS_SQL = """
 SELECT series_id, area_code, ts,
@@ -159,7 +159,7 @@ FROM g LEFT JOIN h USING (series_id, ts)
 
 
 def clean_sql(hourly_sql: str, weekly: bool = True) -> str:
-    """Reference SQL of the cleaning chain over any hourly-means query."""
+    """Equivalent SQL of the cleaning chain over any hourly-means query."""
     fill = "lag(value, 168) OVER (PARTITION BY series_id ORDER BY ts)" if weekly else "NULL"
     return f"""
 WITH h AS ({hourly_sql}),

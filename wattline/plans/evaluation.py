@@ -108,7 +108,7 @@ def interval_band(spark: SparkSession, root: str) -> DataFrame:
     return windows.interval_band(predictions)
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Equivalent SQL (DuckDB dialect) stating what each job above returns.
 
 ALIGN_FORECASTS_SQL = """
 SELECT p.series_id, p.ts, p.predicted_value, p.q10, p.q90, p.model_name, p.prediction_date,

@@ -97,7 +97,7 @@ def assemble_vectors(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Equivalent SQL (DuckDB dialect) stating what each job above returns.
 
 GRID_SQL = """
 WITH b AS (SELECT series_id, min(ts) AS lo, max(ts) AS hi FROM history GROUP BY 1),

@@ -124,7 +124,7 @@ def apply_forecast_runs(spark: SparkSession, root: str) -> DataFrame:
     return after
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Equivalent SQL (DuckDB dialect) stating what each job above returns.
 
 def seasonal_naive_sql(anchors_sql: str) -> str:
     """Seasonal-naive forecast rows for anchors ``(series_id, origin, last_ts)``."""

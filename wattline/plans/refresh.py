@@ -128,7 +128,7 @@ def refresh_from_responses(spark: SparkSession, root: str) -> DataFrame:
     return result.history
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Equivalent SQL (DuckDB dialect) stating what each job above returns.
 
 def _refresh_sql(hold_back: bool) -> str:
     from wattline.plans.cleaning import clean_sql

@@ -149,7 +149,7 @@ def refresh_history_stream(spark: SparkSession, root: str, run: str | None = Non
     return spark.read.schema(HISTORY).parquet(history_path)
 
 
-# Reference SQL (DuckDB dialect): what the streams hold once the whole feed has been read.
+# Equivalent SQL (DuckDB dialect): what the streams hold once the whole feed has been read.
 
 def _land_sql() -> str:
     from wattline.plans.cleaning import DEDUPE_FIRST_READING_SQL
