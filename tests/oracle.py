@@ -38,7 +38,11 @@ def assert_same(spark_df, sql: str, root: str, key: list[str] | None, rel: float
     want = _normalise(duckdb_result(sql, root))
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     assert len(got) == len(want), (len(got), len(want))
-    order = key or list(got.columns)
+    def scalar(c):
+        v = got[c].dropna()
+        return not (len(v) and hasattr(v.iloc[0], "__len__") and not isinstance(v.iloc[0], str))
+
+    order = key or [c for c in got.columns if scalar(c)]
     got = got.sort_values(order, na_position="first").reset_index(drop=True)
     want = want.sort_values(order, na_position="first").reset_index(drop=True)
     if key:
