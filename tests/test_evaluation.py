@@ -25,3 +25,18 @@ CASES = [
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[j.__name__ for j, _, _ in CASES])
 def test_matches_equivalent_sql(spark, root, job, sql, key):
     assert_same(job(spark, root), sql, root, key)
+
+
+def test_range_join_paths_agree(spark, root):
+    from wattline.operators.windows import range_join
+    from wattline.sources.tables import read_table
+
+    history = read_table(spark, root, "history").select("series_id", "ts", "value")
+    periods = read_table(spark, root, "periods").select("period", "start_ts", "end_ts")
+    small = range_join(history, periods, "start_ts", "end_ts", True)
+    large = range_join(history, periods, "start_ts", "end_ts", True, broadcast_limit=1)
+    assert small.count() > 0
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+    half_small = range_join(history, periods, "start_ts", "end_ts", False)
+    half_large = range_join(history, periods, "start_ts", "end_ts", False, broadcast_limit=1)
+    assert half_small.exceptAll(half_large).count() == 0 and half_large.exceptAll(half_small).count() == 0

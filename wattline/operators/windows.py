@@ -41,14 +41,16 @@ def trailing_duration(df: DataFrame, duration: dt.timedelta = dt.timedelta(days=
     ).drop("_last")
 
 
-def range_join(df: DataFrame, ranges: DataFrame, lo: str, hi: str, hi_inclusive: bool) -> DataFrame:
+def range_join(
+    df: DataFrame, ranges: DataFrame, lo: str, hi: str, hi_inclusive: bool, broadcast_limit: int | None = None,
+) -> DataFrame:
     """Rows of ``df`` with ``lo <= ts <= hi`` (or ``< hi``), once per matching range.
 
     A range table of checked small size is broadcast and probed by every task, so the
     stored rows are never shuffled. A larger one is cut into the UTC days it covers and
     equi-joined on the day, so each row meets only the ranges that overlap its day.
     """
-    side, ok = small_side(ranges)
+    side, ok = small_side(ranges) if broadcast_limit is None else small_side(ranges, broadcast_limit)
     upper = (df.ts <= side[hi]) if hi_inclusive else (df.ts < side[hi])
     if ok:
         return df.join(side, (df.ts >= side[lo]) & upper).drop(lo, hi)
