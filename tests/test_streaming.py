@@ -92,3 +92,29 @@ def test_hourly_stream_resumes_after_a_stop(spark, root):
     assert len(g) == len(w) and (g["n"].values == w["n"].values).all()
     assert (g["value"].isna() == w["value"].isna()).all()
     assert (g["value"] - w["value"]).abs().fillna(0).max() < 1e-6
+
+
+def test_single_batch_stream_refresh_equals_batch_refresh(spark, root):
+    from wattline.plans.refresh import refresh_history
+
+    key = ["series_id", "ts"]
+    streamed = jobs.refresh_history_stream(spark, root).toPandas().sort_values(key).reset_index(drop=True)
+    batch = refresh_history(spark, root).toPandas().sort_values(key).reset_index(drop=True)
+    assert streamed[key + ["source"]].equals(batch[key + ["source"]])
+    assert (streamed["value"].isna() == batch["value"].isna()).all()
+    assert (streamed["value"] - batch["value"]).abs().fillna(0).max() < 1e-6
+
+
+def test_stream_refresh_over_several_arrivals(spark, root):
+    parts = _feed_parts(spark, root, parts=3)
+    folder = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
+    base = tempfile.mkdtemp(prefix="refresh-", dir="/tmp")
+    stored = spark.read.parquet(os.path.join(root, "history.parquet"))
+    stored.write.parquet(f"{base}/history")
+    for k, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{folder}/part-{k}")
+        jobs.refresh_stream(spark, f"{folder}/*", f"{base}/history", f"{base}/raw", f"{base}/ck")
+    got = spark.read.parquet(f"{base}/history")
+    assert got.groupBy("series_id", "ts").count().filter("count > 1").count() == 0
+    assert _same(got.join(stored.select("series_id", "ts"), ["series_id", "ts"], "left_semi"), stored)
+    assert got.count() > stored.count()

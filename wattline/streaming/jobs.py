@@ -119,19 +119,38 @@ def _all_copies_once(rows: DataFrame) -> DataFrame:
 
 def refresh_stream(
     spark: SparkSession, source: str, history_path: str, raw_store: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+    max_files_per_trigger: int | None = None, available_now: bool = True, buckets: int = 4,
 ):
-    """On each arrival batch: store the new readings, then refresh history from the stored
-    readings of each series' refresh window and append the hours it adds."""
-    from wattline.plans.refresh import refresh_from_readings
+    """On each arrival batch: store the new readings, then refresh the series that received
+    readings from their stored readings and append the hours it adds to history.
+
+    Series without new readings would offer nothing new, so each batch reads the raw store
+    only for the buckets of its series and from their earliest refresh cut on (pruned
+    partitions), and the work per batch follows the batch, not the whole store.
+    """
+    from wattline.plans.refresh import high_water_marks, refresh_cut, refresh_from_readings
     from wattline.sources.tables import scalar_instant
+    from wattline.streaming.keyed_store import with_partitions
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, raw_store, f"{raw_store}-staging/{batch_id}", _all_copies_once, READING_COLUMNS)
-        history = spark.read.schema(HISTORY).parquet(history_path)
-        readings = read_store(spark, raw_store, READING_COLUMNS)
-        result = refresh_from_readings(history, readings, scalar_instant(readings, "received_at"))
-        result.inserted.select(*[f.name for f in HISTORY.fields]).write.mode("append").parquet(history_path)
+        merge_batch(spark, batch, raw_store, f"{raw_store}-staging/{batch_id}", _all_copies_once,
+                    READING_COLUMNS, buckets)
+        arrived = batch.select("series_id").distinct().persist()
+        try:
+            history = spark.read.schema(HISTORY).parquet(history_path)
+            marks = high_water_marks(history).join(arrived, "series_id", "left_semi")
+            unmarked = arrived.join(marks, "series_id", "left_anti").limit(1).count() > 0
+            in_buckets = [r[0] for r in with_partitions(arrived.withColumn("ts", F.current_timestamp()), buckets)
+                          .select("bucket").distinct().collect()]
+            raw = spark.read.parquet(raw_store).filter(F.col("bucket").isin(*in_buckets))
+            if not unmarked:
+                lower = scalar_instant(marks.select(refresh_cut(F.col("mark")).alias("ts")), how="min")
+                raw = raw.filter(F.col("day") >= F.to_date(lower))
+            readings = raw.select(*READING_COLUMNS).join(arrived, "series_id", "left_semi")
+            result = refresh_from_readings(history, readings, scalar_instant(readings, "received_at"))
+            result.inserted.select(*[f.name for f in HISTORY.fields]).write.mode("append").parquet(history_path)
+        finally:
+            arrived.unpersist()
 
     stream = feed_stream(spark, source, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(each), checkpoint, available_now)
