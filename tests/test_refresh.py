@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from wattline.plans import refresh as r
@@ -25,3 +26,22 @@ def test_second_refresh_changes_nothing(spark, root):
 
 def test_report_matches_equivalent_sql(spark, root):
     assert_same(r.refresh_report(spark, root), r.REFRESH_REPORT_SQL, root, ["series_id"])
+
+
+def test_failed_latest_response_skips_its_series(spark):
+    # Made-up landed responses: series a's latest response failed, series b's succeeded.
+    body = ('{"short_term":[{"values":[' + ",".join(
+        f'{{"start_date":"2024-05-01T{h:02d}:{m:02d}:00+02:00","value":{10 * h + m}}}'
+        for h in range(2, 5) for m in (0, 15, 30, 45)) + ']}]}')
+    responses = spark.createDataFrame([
+        (1, "a", "2024-05-01 00:00:00", 200, body),
+        (2, "a", "2024-05-02 00:00:00", 500, '{"error":"x"}'),
+        (3, "b", "2024-05-02 00:00:00", 200, body),
+    ], "response_id long, series_id string, fetched_at string, status int, body string").withColumn(
+        "fetched_at", F.col("fetched_at").cast("timestamp"))
+    history = spark.createDataFrame([], "series_id string, ts timestamp, value double, source string")
+    result, skipped = r.refresh_from_latest_responses(history, responses)
+    assert [(s.series_id, s.status) for s in skipped.collect()] == [("a", 500)]
+    rows = result.history.orderBy("ts").collect()
+    assert {x.series_id for x in rows} == {"b"} and len(rows) == 3 and {x.source for x in rows} == {"api"}
+    assert rows[0].value == (20 + 35 + 50 + 65) / 4
