@@ -300,3 +300,12 @@ def test_forecast_runs_apply_in_order_and_reject_repeats(spark):
     assert [r.run_id for r in quarantined.collect()] == [3]
     again, _ = store.apply_forecast_runs(after, incoming)
     assert again.exceptAll(after).count() == 0
+
+
+def test_supplied_forecaster_skips_gapped_series(spark):
+    gap = (F.col("series_id") == "a") & (F.col("ts") == F.lit(stamp(390)).cast("timestamp"))
+    history = _ramp(spark).filter(~gap)
+    contexts = windows.latest_rows(history.select("series_id", "ts", "value"), fc.CONTEXT)
+    out = fc.supplied_forecast(contexts).collect()
+    assert len(out) == 48 and {r.series_id for r in out} == {"b"}
+    assert [r.predicted_value for r in sorted(out, key=lambda r: r.step)][:2] == [1000.0 - 232, 1000.0 - 233]
