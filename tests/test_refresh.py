@@ -45,3 +45,7 @@ def test_failed_latest_response_skips_its_series(spark):
     rows = result.history.orderBy("ts").collect()
     assert {x.series_id for x in rows} == {"b"} and len(rows) == 3 and {x.source for x in rows} == {"api"}
     assert rows[0].value == (20 + 35 + 50 + 65) / 4
+
+
+def test_response_report_matches_equivalent_sql(spark, root):
+    assert_same(r.refresh_from_responses_report(spark, root), r.REFRESH_FROM_RESPONSES_REPORT_SQL, root, ["series_id"])

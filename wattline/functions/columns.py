@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-KEYS = ("series_id",)
-
 
 def one_hour() -> Column:
     return F.expr("INTERVAL 1 HOUR")

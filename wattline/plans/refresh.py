@@ -120,6 +120,20 @@ def refresh_from_latest_responses(history: DataFrame, responses: DataFrame) -> t
     return load_offered(history, offered, "api", None), skipped
 
 
+def refresh_from_responses_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per series with responses: the latest response, whether it skipped the series, and
+    the hourly rows the refresh offered and inserted."""
+    ensure_utc(spark)
+    responses = read_table(spark, root, "responses")
+    result, _ = refresh_from_latest_responses(read_table(spark, root, "history"), responses)
+    latest = latest_responses(responses)
+    return latest.join(result.report.select("series_id", "offered", "inserted"), "series_id", "left").select(
+        "series_id", "response_id", "status", (F.col("status") != 200).alias("skipped"),
+        F.coalesce("offered", F.lit(0)).cast("long").alias("offered"),
+        F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted"),
+    )
+
+
 def refresh_from_responses(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     result, skipped = refresh_from_latest_responses(
@@ -205,3 +219,27 @@ GROUP BY 1
 
 
 REFRESH_REPORT_SQL = _refresh_report_sql()
+
+
+def _refresh_from_responses_report_sql() -> str:
+    body = REFRESH_FROM_RESPONSES_SQL.split("UNION ALL", 1)[1]
+    offered = body.replace("SELECT c.series_id, c.ts, c.value, 'api' FROM", "SELECT c.series_id, c.ts FROM", 1)
+    offered = offered.split("  AND NOT EXISTS")[0]
+    return f"""
+WITH l AS (
+  SELECT series_id, response_id, status FROM (
+    SELECT series_id, response_id, status,
+           row_number() OVER (PARTITION BY series_id ORDER BY fetched_at DESC, response_id DESC) AS rn
+    FROM responses) WHERE rn = 1),
+o AS ({offered}),
+c AS (SELECT o.series_id, count(*) AS offered,
+        count(*) FILTER (WHERE NOT EXISTS (
+          SELECT 1 FROM history h WHERE h.series_id = o.series_id AND h.ts = o.ts)) AS inserted
+      FROM o GROUP BY 1)
+SELECT l.series_id, l.response_id, l.status, l.status <> 200 AS skipped,
+       coalesce(c.offered, 0) AS offered, coalesce(c.inserted, 0) AS inserted
+FROM l LEFT JOIN c USING (series_id)
+"""
+
+
+REFRESH_FROM_RESPONSES_REPORT_SQL = _refresh_from_responses_report_sql()
