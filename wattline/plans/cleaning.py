@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.columns import percent_error_mean
-from wattline.operators import grid, hourly
+from wattline.operators import blocked, grid, hourly
 from wattline.session import ensure_utc
 from wattline.sources.tables import read_table
 
@@ -48,14 +48,24 @@ def resample_hourly(spark: SparkSession, root: str) -> DataFrame:
     return grid.densify(means.select("series_id", "ts", "value"), flag_col="present")
 
 
-def clean_readings(readings: DataFrame, min_count: int = 4, require_minute0: bool = True) -> DataFrame:
-    """Readings -> hourly means -> full grid -> week-ago fill -> interpolation."""
-    return grid.clean_series(hourly.hourly_mean(readings, min_count, require_minute0))
+def clean_readings(
+    readings: DataFrame, min_count: int = 4, require_minute0: bool = True, block_hours: int | None = None,
+) -> DataFrame:
+    """Readings -> hourly means -> full grid -> week-ago fill -> interpolation.
 
+    ``block_hours`` switches to time-blocked windows for series too long for one task.
+    """
+    means = hourly.hourly_mean(readings, min_count, require_minute0)
+    if block_hours:
+        return blocked.clean_series(means, block_hours)
+    return grid.clean_series(means)
 
-def clean_hourly_series(spark: SparkSession, root: str, min_count: int = 4, require_minute0: bool = True) -> DataFrame:
+
+def clean_hourly_series(
+    spark: SparkSession, root: str, min_count: int = 4, require_minute0: bool = True, block_hours: int | None = None,
+) -> DataFrame:
     """Gap-free hourly series of every feed series, with fill provenance."""
-    return clean_readings(_readings(spark, root), min_count, require_minute0)
+    return clean_readings(_readings(spark, root), min_count, require_minute0, block_hours)
 
 
 def fill_method_report(spark: SparkSession, root: str) -> DataFrame:

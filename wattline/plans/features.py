@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions import calendar as cal
 from wattline.operators import features as feat
-from wattline.operators import grid
+from wattline.operators import blocked, grid
 from wattline.session import ensure_utc
 from wattline.sources.tables import read_history
 
@@ -74,7 +74,10 @@ def lag_diffs(spark: SparkSession, root: str) -> DataFrame:
     return feat.add_lags(g, lags=(24, 48, 168)).select("series_id", "ts", *[c.alias(n) for n, c in d.items()])
 
 
-def build_features(spark: SparkSession, root: str) -> DataFrame:
+def build_features(spark: SparkSession, root: str, block_hours: int | None = None) -> DataFrame:
+    """The 19-feature table; ``block_hours`` uses time-blocked windows for very long series."""
+    if block_hours:
+        return blocked.build_features(_history(spark, root), block_hours)
     return feat.build_features(_history(spark, root))
 
 
