@@ -7,7 +7,7 @@ rows (repeats and NULLs count as rows, so repeats weight the mean).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.columns import hour_start, nan_to_null
@@ -66,16 +66,16 @@ def attach_hourly_mean(readings: DataFrame, min_count: int = 4) -> DataFrame:
 def dedupe_first_reading(readings: DataFrame) -> DataFrame:
     """One reading per ``(series_id, ts)``: the earliest delivered.
 
-    Ties on ``received_at`` go to the smallest value, NULL (and NaN) last. An aggregate
-    with ``min_by`` rather than a ranking window, so duplicates collapse map-side.
+    Ties on ``received_at`` go to the smallest value, NULL (and NaN) last. Written as a
+    first-row-per-key ranking, which Spark plans as a group limit applied partially
+    before the shuffle and again after it, so repeated deliveries collapse map-side.
     """
-    r = clean_values(readings)
-    order = F.struct(F.col("received_at"), F.col("value").isNull(), F.col("value"))
-    best = F.min_by(F.struct("area_code", "value", "received_at"), order)
+    first = Window.partitionBy("series_id", "ts").orderBy("received_at", F.col("value").asc_nulls_last())
     return (
-        r.groupBy("series_id", "ts")
-        .agg(best.alias("_b"))
-        .select("series_id", "_b.area_code", "ts", "_b.value", "_b.received_at")
+        clean_values(readings)
+        .withColumn("_rank", F.row_number().over(first))
+        .filter(F.col("_rank") == 1)
+        .select("series_id", "area_code", "ts", "value", "received_at")
     )
 
 
