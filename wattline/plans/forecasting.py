@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,10 +90,11 @@ def forecast_backtest(
 
 
 def latest_backtest_rows(backtest: DataFrame) -> DataFrame:
-    """Where an hour is forecast from several origins, the latest origin's row."""
-    best = F.max_by(F.struct("predicted_value", "q10", "q90", "model_name", "step"), F.col("origin"))
-    return backtest.groupBy("series_id", "ts").agg(best.alias("_b")).select(
-        "series_id", "ts", "_b.predicted_value", "_b.q10", "_b.q90", "_b.model_name", "_b.step"
+    """Where an hour is forecast from several origins, the latest origin's row (a ranking
+    Spark limits per key before the shuffle)."""
+    latest = Window.partitionBy("series_id", "ts").orderBy(F.col("origin").desc())
+    return backtest.withColumn("_rank", F.row_number().over(latest)).filter(F.col("_rank") == 1).select(
+        "series_id", "ts", "predicted_value", "q10", "q90", "model_name", "step"
     )
 
 
