@@ -309,3 +309,14 @@ def test_supplied_forecaster_skips_gapped_series(spark):
     out = fc.supplied_forecast(contexts).collect()
     assert len(out) == 48 and {r.series_id for r in out} == {"b"}
     assert [r.predicted_value for r in sorted(out, key=lambda r: r.step)][:2] == [1000.0 - 232, 1000.0 - 233]
+
+
+def test_command_line_names_resolve():
+    from wattline.__main__ import resolve
+    from wattline.plans.cleaning import clean_hourly_series
+    from wattline.streaming.jobs import land_readings_stream
+
+    assert resolve("cleaning.clean_hourly_series") is clean_hourly_series
+    assert resolve("streaming.land_readings_stream") is land_readings_stream
+    with pytest.raises(SystemExit):
+        resolve("clean_hourly_series")
