@@ -45,7 +45,8 @@ def test_forecast_rows_do_not_look_ahead(spark, root):
 @pytest.mark.parametrize("job,sql,key", [
     (f.forecast_skipped_series, f.FORECAST_SKIPPED_SERIES_SQL, ["series_id"]),
     (f.forecast_run_quarantine, f.FORECAST_RUN_QUARANTINE_SQL, ["run_id", "series_id", "ts"]),
-], ids=["forecast_skipped_series", "forecast_run_quarantine"])
+    (f.forecast_backtest_skips, f.FORECAST_BACKTEST_SKIPS_SQL, ["series_id", "origin"]),
+], ids=["forecast_skipped_series", "forecast_run_quarantine", "forecast_backtest_skips"])
 def test_reports_match_equivalent_sql(spark, job, sql, key):
     from tests.conftest import data_root
 

@@ -89,6 +89,20 @@ def forecast_backtest(
     )
 
 
+def forecast_backtest_skips(
+    spark: SparkSession, root: str, first_origin: Column | None = None, end: Column | None = None,
+) -> DataFrame:
+    """Backtest origins whose context was unusable, per series, with the reason."""
+    ensure_utc(spark)
+    history = read_table(spark, root, "history")
+    if first_origin is None or end is None:
+        o0, e = fc.default_backtest_origins(history)
+        first_origin = o0 if first_origin is None else first_origin
+        end = e if end is None else end
+    _, skipped = fc.seasonal_naive(history, fc.backtest_anchors(history, first_origin, end))
+    return skipped.select("series_id", "origin", "last_ts", "present", "known", "reason")
+
+
 def latest_backtest_rows(backtest: DataFrame) -> DataFrame:
     """Where an hour is forecast from several origins, the latest origin's row (a ranking
     Spark limits per key before the shuffle)."""
@@ -248,3 +262,15 @@ FROM c WHERE present < 168 OR known < 168
 FORECAST_RUN_QUARANTINE_SQL = """
 SELECT run_id, series_id, ts, count(*) AS n FROM incoming_forecasts GROUP BY 1, 2, 3 HAVING count(*) > 1
 """
+
+FORECAST_BACKTEST_SKIPS_SQL = f"""
+WITH a AS ({BACKTEST_ANCHORS_SQL}),
+c AS (SELECT a.series_id, a.origin, a.last_ts, count(h.ts) AS present, count(h.value) AS known
+      FROM a LEFT JOIN history h ON h.series_id = a.series_id
+        AND h.ts > a.last_ts - INTERVAL 168 HOUR AND h.ts <= a.last_ts
+      GROUP BY 1, 2, 3)
+SELECT series_id, origin, last_ts, present, known,
+  CASE WHEN present < 168 THEN 'context is not 168 consecutive stored hours'
+       ELSE 'context holds a NULL value' END AS reason
+FROM c WHERE present < 168 OR known < 168
+"""
