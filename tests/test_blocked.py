@@ -62,3 +62,15 @@ def test_blocked_cleaning_chain(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     _same(cleaning.clean_hourly_series(spark, root, block_hours=BLOCK), cleaning.clean_hourly_series(spark, root),
           ["value", "fill_method"])
+
+
+@pytest.mark.parametrize("job,cols", [("densify_hourly", ["value", "stored"]), ("seasonal_fill", ["value", "filled"]),
+                                      ("interpolate_linear", ["value"])])
+def test_blocked_history_jobs(spark, job, cols):
+    import os
+
+    from wattline.plans import features
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    run = getattr(features, job)
+    _same(run(spark, root, block_hours=BLOCK), run(spark, root), cols)

@@ -17,21 +17,31 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
     return read_history(spark, root)
 
 
-def densify_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """Each stored series on a complete hourly grid; ``stored`` marks hours that exist."""
-    return grid.densify(_history(spark, root).select("series_id", "ts", "value"))
+def _grid(spark: SparkSession, root: str, block_hours: int | None) -> DataFrame:
+    stored = _history(spark, root).select("series_id", "ts", "value")
+    return blocked.densify(stored, block_hours) if block_hours else grid.densify(stored)
 
 
-def seasonal_fill(spark: SparkSession, root: str) -> DataFrame:
+def densify_hourly(spark: SparkSession, root: str, block_hours: int | None = None) -> DataFrame:
+    """Each stored series on a complete hourly grid; ``stored`` marks hours that exist.
+
+    ``block_hours`` (here and below) partitions by series and time block instead of by
+    series, for series too long for one task.
+    """
+    return _grid(spark, root, block_hours)
+
+
+def seasonal_fill(spark: SparkSession, root: str, block_hours: int | None = None) -> DataFrame:
     """Missing grid hours filled once from the same hour a week earlier."""
-    g = grid.densify(_history(spark, root).select("series_id", "ts", "value"))
-    return grid.seasonal_fill(g)
+    g = _grid(spark, root, block_hours)
+    return blocked.seasonal_fill(g, block_hours) if block_hours else grid.seasonal_fill(g)
 
 
-def interpolate_linear(spark: SparkSession, root: str) -> DataFrame:
+def interpolate_linear(spark: SparkSession, root: str, block_hours: int | None = None) -> DataFrame:
     """Missing grid hours filled by straight lines between known neighbours."""
-    g = grid.densify(_history(spark, root).select("series_id", "ts", "value"))
-    return grid.interpolate(g).select("series_id", "ts", "value")
+    g = _grid(spark, root, block_hours)
+    filled = blocked.interpolate(g, block_hours) if block_hours else grid.interpolate(g)
+    return filled.select("series_id", "ts", "value")
 
 
 def calendar_parts(spark: SparkSession, root: str) -> DataFrame:
