@@ -64,8 +64,11 @@ def test_blocked_cleaning_chain(spark):
           ["value", "fill_method"])
 
 
-@pytest.mark.parametrize("job,cols", [("densify_hourly", ["value", "stored"]), ("seasonal_fill", ["value", "filled"]),
-                                      ("interpolate_linear", ["value"])])
+@pytest.mark.parametrize("job,cols", [
+    ("densify_hourly", ["value", "stored"]), ("seasonal_fill", ["value", "filled"]), ("interpolate_linear", ["value"]),
+    ("lag_features", ["value", "lag_24", "lag_168", "lag_336"]),
+    ("rolling_features", ["rolling_24h", "rolling_7d", "rolling_24h_std"]), ("lag_diffs", ["diff_24_48", "diff_24_168"]),
+])
 def test_blocked_history_jobs(spark, job, cols):
     import os
 

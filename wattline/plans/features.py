@@ -68,20 +68,25 @@ def flag_holidays(spark: SparkSession, root: str) -> DataFrame:
                                         hol["is_holiday"].alias("is_holiday"))
 
 
-def lag_features(spark: SparkSession, root: str) -> DataFrame:
-    g = grid.densify(_history(spark, root).select("series_id", "ts", "value"))
-    return feat.add_lags(g).select("series_id", "ts", "value", *[f"lag_{n}" for n in feat.LAGS])
+def _windowed(spark: SparkSession, root: str, block_hours: int | None) -> DataFrame:
+    """Grid rows with all lags and rolling features."""
+    g = _grid(spark, root, block_hours)
+    if block_hours:
+        return blocked.lag_and_rolling(g, block_hours)
+    return feat.add_rolling(feat.add_lags(g))
+
+
+def lag_features(spark: SparkSession, root: str, block_hours: int | None = None) -> DataFrame:
+    return _windowed(spark, root, block_hours).select("series_id", "ts", "value", *[f"lag_{n}" for n in feat.LAGS])
 
 
-def rolling_features(spark: SparkSession, root: str) -> DataFrame:
-    g = grid.densify(_history(spark, root).select("series_id", "ts", "value"))
-    return feat.add_rolling(g).select("series_id", "ts", "rolling_24h", "rolling_7d", "rolling_24h_std")
+def rolling_features(spark: SparkSession, root: str, block_hours: int | None = None) -> DataFrame:
+    return _windowed(spark, root, block_hours).select("series_id", "ts", "rolling_24h", "rolling_7d", "rolling_24h_std")
 
 
-def lag_diffs(spark: SparkSession, root: str) -> DataFrame:
-    g = grid.densify(_history(spark, root).select("series_id", "ts", "value"))
+def lag_diffs(spark: SparkSession, root: str, block_hours: int | None = None) -> DataFrame:
     d = feat.diff_columns()
-    return feat.add_lags(g, lags=(24, 48, 168)).select("series_id", "ts", *[c.alias(n) for n, c in d.items()])
+    return _windowed(spark, root, block_hours).select("series_id", "ts", *[c.alias(n) for n, c in d.items()])
 
 
 def build_features(spark: SparkSession, root: str, block_hours: int | None = None) -> DataFrame:
