@@ -78,12 +78,13 @@ def _read_chunks(docs: DataFrame, with_text: bool) -> DataFrame:
 
 def remove_repeated_passages(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", passage_words: int = PASSAGE_WORDS,
+    keep_emptied: bool = True,
 ) -> DataFrame:
     """``docs`` with every repeated passage left only where it stands first, by document id and line.
 
     A passage is a run of neighbouring chunks that stand earlier somewhere, with ``passage_words`` words together;
     shorter repeats such as a licence line stay. Other lines and columns stay as they are, and so do null, empty and
-    blank texts; a document whose every line went has an empty text. Rows equal in id and text count as one document.
+    blank texts; a document that held nothing else has a blank text, or goes unless ``keep_emptied``. Rows equal in id and text count as one document.
     """
     text = F.col(text_column).cast("string")
     key = F.xxhash64(F.col(id_column), text)
@@ -104,7 +105,10 @@ def remove_repeated_passages(
     gone, few = small_side(gone, REPEATED_LIMIT)
     joined = docs.withColumn("_key", key).join(gone if few else gone.hint("shuffle_hash"), "_key", "left")
     left = F.expr(f"array_join(filter(split(`{text_column}`, '\\n'), (x, i) -> not array_contains(_gone, i)), '\\n')")
-    return joined.withColumn(text_column, F.when(F.col("_gone").isNull(), F.col(text_column)).otherwise(left)).select(*docs.columns)
+    result = joined.withColumn(text_column, F.when(F.col("_gone").isNull(), F.col(text_column)).otherwise(left))
+    if not keep_emptied:
+        result = result.filter(F.col("_gone").isNull() | F.col(text_column).rlike(r"\S"))
+    return result.select(*docs.columns)
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

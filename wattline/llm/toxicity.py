@@ -25,6 +25,7 @@ MIN_TEXTS, MIN_RATIO, MAX_TERMS = 3, 4.0, 400
 STEM_LETTERS = range(3, 9)
 CONTEXT_WORDS = 8
 QUOTED_WEIGHT = 0.25
+THRESHOLD = 0.3
 QUOTE_START, QUOTE_END = tuple("\"'«„“‘‹"), re.compile(r"[\"'»“”’›][.,;:!?]*$")
 PART = re.compile(r"\w+")
 REMEMBERED_WORDS = 500_000
@@ -258,11 +259,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     return docs.mapInArrow(score, schema)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text, toxic) of the documents that ``labels`` (doc_id, toxic) covers."""
+    labels, _ = small_side(labels.select("doc_id", "toxic"), LABEL_LIMIT)
+    return docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` (doc_id, text and any other columns) without those whose toxicity reaches ``threshold``."""
+    return score_toxicity(docs, fit_toxicity(labelled_texts(docs, labels))).filter(F.col("toxicity") < threshold).drop("toxicity")
+
+
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity, learned from three quarters of the labels; the others tell how good it is."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic").filter(~held_out)
-    labels, _ = small_side(labels, LABEL_LIMIT)
-    scored = score_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id")))
-    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+    scored = score_toxicity(docs, fit_toxicity(labelled_texts(docs, labels)))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"))
