@@ -2,62 +2,31 @@
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SEQUENCE_TOKENS = 1024
-# Words whose ids a worker remembers; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 400_000
+# How the byte-level encoding splits a text before it merges bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PACKED = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-class Encoder:
-    """Token ids as little-endian unsigned 32-bit bytes, remembering the ids of words it has met.
-
-    The tokenizer never joins characters across a single space that stands between others, so a text is encoded piece
-    by piece there. Where spaces meet other white space the whole text is encoded at once.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes | None] = {}
-        self.odd = re.compile(r" (?:\s|\Z)|.*\s\Z", re.DOTALL)
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace(" ", "\0 ").split("\0") if "\0" not in t else [t, " "] for t in texts]
-        new = list(set(chain.from_iterable(split)) - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = list(set(chain.from_iterable(split)))
-        self.known.update(zip(new, self._ids(new)))
-        self.known.update((w, None) for w in new if self.odd.match(w))
-        self.known[""] = b""
-        out = []
-        for text, words in zip(texts, split):
-            ids = [self.known[w] for w in words]
-            out.append(self._ids([text])[0] if None in ids else b"".join(ids))
-        return out
-
-
 @lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    """One per Python worker, kept from task to task."""
-    return Encoder(path)
+def encoding(path: str) -> tiktoken.Encoding:
+    """The byte-pair encoding of a rank file, read once a Python worker; it has no special tokens."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 class Windows:
@@ -121,7 +90,7 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece: where it comes from (start, length, doc_tokens), where it goes (sequence_id, offset), its ids.
 
-    A document is its token ids and then ``end_id``; a null or empty text is ``end_id`` alone. Each partition packs
+    ``tokenizer`` is a rank file of a byte-level encoding. A document is its token ids and then ``end_id``; a null or empty text is ``end_id`` alone. Each partition packs
     what it reads in one pass, with no shuffle, and pads at most one sequence. Repeated rows and null ids are packed
     like any other; other columns are left out. Ids are little-endian unsigned 32-bit, as training loaders map them.
     """
@@ -129,8 +98,7 @@ def pack_documents(
     kind = docs.schema[id_column].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = encoder(tokenizer)
+        words = encoding(tokenizer)
         windows = Windows(length, TaskContext.get().partitionId() << 40)
         schema, held, size = None, [], 0
 
@@ -143,11 +111,9 @@ def pack_documents(
                 schema = schema or pa.schema([
                     (id_column, batch.schema.field(0).type), *((n, pa.int64()) for n in ("start", "length", "doc_tokens", "sequence_id", "offset")),
                     ("ids", pa.binary())])
-                for at in range(0, len(batch), 500):
-                    part = batch.slice(at, 500)
-                    texts = [t or "" for t in part.column(1).to_pylist()]
-                    for doc, ids in zip(part.column(0).to_pylist(), words.encode(texts)):
-                        yield from windows.add(doc, ids + end)
+                for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
+                    ids = words.encode_to_numpy(text or "", disallowed_special=()).astype("<u4")
+                    yield from windows.add(doc, ids.tobytes() + end)
             yield from windows.finish()
 
         for row in rows():
@@ -164,7 +130,7 @@ def pack_documents(
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document packed into sequences of 1,024 tokens, with a checksum of each piece's ids."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     packed = pack_documents(spark.read.parquet(f"{root}/documents.parquet"), path)
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
