@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from wattline.llm.cells import local_components, pair_cells, whole_cells
 from wattline.llm.components import connected_components
 from wattline.llm.hashing import mix, shingle_sets
 from wattline.llm.storage import materialize
@@ -24,6 +25,9 @@ from wattline.session import small_side
 
 # Lists of candidates up to this many rows are sent to every task instead of moving the texts.
 CANDIDATE_LIMIT = 1_000_000
+# Larger groups of candidates are compared in parts of about this many sets, and so many shingles at a time.
+PART_SETS = 500
+PART_SHINGLES = 4_096
 
 
 @lru_cache(maxsize=100_000)
@@ -105,6 +109,39 @@ def _similar(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     return pairs.filter(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
+def _links_among(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar sets of each group, for rows of (node, group, shingles)."""
+
+    def common(held: list[np.ndarray]) -> np.ndarray:
+        """How many shingles any two of the sets share."""
+        _, which, times = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+        row, shared = np.repeat(np.arange(len(held)), [len(s) for s in held]), times[which] > 1
+        which, row = (np.cumsum(times > 1) - 1)[which[shared]], row[shared]
+        order = np.argsort(which, kind="stable")
+        which, row, total = which[order], row[order], np.zeros((len(held), len(held)), np.float32)
+        for start in range(0, int(which[-1]) + 1 if len(which) else 0, PART_SHINGLES):
+            a, b = np.searchsorted(which, [start, start + PART_SHINGLES])
+            part = np.zeros((len(held), PART_SHINGLES), np.float32)
+            part[row[a:b], which[a:b] - start] = 1
+            total += part @ part.T
+        return total
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in whole_cells(batches):
+            held = [np.asarray(s.values) for s in cell["shingles"]]
+            shared, sizes = common(held).astype(np.int64), np.array([len(s) for s in held])
+            every, low = np.arange(len(cell)), np.asarray(cell["low"])
+            a, b = (every, every) if cell["within"][0].as_py() else (every[low], every[~low])
+            similar = (100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared))[np.ix_(a, b)]
+            label, node = local_components(similar, a, b, len(cell)), np.asarray(cell["node"])
+            some = np.flatnonzero(label != every)
+            yield pa.RecordBatch.from_arrays([pa.array(node[some]), pa.array(node[label[some]])], names=["a", "b"])
+
+    cells = pair_cells(sets.select("node", "group"), ["group"], PART_SETS).drop("group")
+    filled = cells.join(sets.drop("group"), "node").repartition("cell").sortWithinPartitions("cell")
+    return filled.mapInArrow(compare, "a long, b long")
+
+
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80,
 ) -> DataFrame:
@@ -113,7 +150,7 @@ def near_duplicates(
     Two documents are linked when 100 * intersection >= percent * union of their sets of ``width``-word shingles, and
     no such link is lost. Documents with the same set are one node, so copies cost nothing further. Sets that share a
     signature are first compared with one of them; only sets that this leaves in different components are compared
-    with each other. Null, empty and blank texts have no shingles and stay alone. Rows with equal ids are one document
+    with all they are chained to by signatures, part by part. Null, empty and blank texts have no shingles and stay alone. Rows with equal ids are one document
     with several texts; a null id gets a null component unless a copy has an id.
     """
     kept = materialize(_sets(docs, id_column, text_column, width, percent), "sets")
@@ -134,10 +171,10 @@ def near_duplicates(
     placed = members.join(groups, members["set"] == groups["node"], "left").select(
         "signature", "set", "first", F.coalesce("component", "set").alias("component"))
     placed = placed.withColumns({"low": F.min("component").over(same), "high": F.max("component").over(same)})
-    apart = materialize(placed.filter("low != high").select("signature", "set", "first", "component"), "apart")
-    other = apart.select("signature", F.col("set").alias("b"), F.col("component").alias("to"))
-    across = apart.join(other, "signature").filter("set < b and component != to and set != first and b != first")
-    more = _similar(across.select(F.col("set").alias("a"), "b").distinct(), shingles, percent)
+    apart = materialize(placed.filter("low != high").select("set", "first"), "apart")
+    chained = connected_components(apart.select(F.col("set").alias("a"), F.col("first").alias("b")))
+    chained = chained.join(shingles, chained["node"] == shingles["set"]).select("node", F.col("component").alias("group"), "shingles")
+    more = materialize(_links_among(chained, percent), "links_among")
     groups = connected_components(links.unionByName(more))
 
     named = kept.join(groups, kept["set"] == groups["node"], "left").select(

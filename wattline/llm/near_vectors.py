@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.llm.cells import local_components, pair_cells, whole_cells
 from wattline.llm.components import connected_components
 from wattline.llm.storage import materialize
 
@@ -69,36 +70,25 @@ def _hashed(vectors: DataFrame, width: int, tables: int) -> DataFrame:
     return vectors.select("node", "copies", "vector").mapInArrow(project, "node long, copies long, unit array<double>, keys array<int>")
 
 
-def _compare(unit: np.ndarray, keys: np.ndarray, copies: np.ndarray, table: int, a: np.ndarray, b: np.ndarray, cosine: float) -> tuple:
-    """Links each row of ``a`` has in ``b``, not counting pairs that an earlier table holds too, and its first partner."""
+def _links_in_cell(cell: pa.Table, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """(links of each row, label of its component) among the rows of one cell.
+
+    A pair that shares the bucket of an earlier table too is linked but not counted again.
+    """
+    rows, table = len(cell), cell["table"][0].as_py()
+    unit, keys = (np.asarray(cell[c].combine_chunks().flatten()).reshape(rows, -1) for c in ("unit", "keys"))
+    copies, low, every = np.asarray(cell["copies"]), np.asarray(cell["low"]), np.arange(rows)
+    within = cell["within"][0].as_py()
+    a, b = (every, every) if within else (every[low], every[~low])
     close = unit[a] @ unit[b].T >= cosine
     new = close & (a[:, None] != b[None, :])
-    partner = np.where(close.any(axis=1), b[close.argmax(axis=1)], a)
-    for earlier in range(table):
-        if not new.any():
-            break
+    for earlier in range(table if new.any() else 0):
         new &= keys[a, earlier][:, None] != keys[b, earlier][None, :]
-    return new @ copies[b], partner, close
-
-
-def _links_in_cell(cell: dict[str, np.ndarray], cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """(links of each row, label of its component) among the rows of one cell: one part, or two set against each other."""
-    unit, keys, copies, table, first = cell["unit"], cell["keys"], cell["copies"], int(cell["table"][0]), cell["low"]
-    every = np.arange(len(unit))
-    within = cell["i"][0] == cell["j"][0]
-    a, b = (every, every) if within else (every[first], every[~first])
-    links, label = np.zeros(len(unit), np.int64), every.copy()
-    if not len(a) or not len(b):
-        return links, label
-    links[a], _, close = _compare(unit, keys, copies, table, a, b, cosine)
+    links = np.zeros(rows, np.int64)
+    links[a] = new @ copies[b]
     if not within:
-        links[b], _, _ = _compare(unit, keys, copies, table, b, a, cosine)
-    while True:
-        old = label.copy()
-        label[a] = np.minimum(label[a], np.where(close, label[b][None, :], len(unit)).min(axis=1))
-        label[b] = np.minimum(label[b], np.where(close, label[a][:, None], len(unit)).min(axis=0))
-        if (old == label).all():
-            return links, label
+        links[b] = copies[a] @ new
+    return links, local_components(close, a, b, rows)
 
 
 def near_vectors(
@@ -121,42 +111,17 @@ def near_vectors(
     hashed = materialize(_hashed(known, width, tables), "hashed")
 
     places = hashed.select("node", F.size("unit").alias("dim"), F.posexplode("keys").alias("table", "key"))
-    sizes = places.groupBy("dim", "table", "key").agg(F.count("*").alias("rows")).filter("rows > 1")
-    sizes = sizes.withColumn("parts", F.ceil(F.col("rows") / PART_ROWS).cast("int"))
-    cells = places.join(sizes, ["dim", "table", "key"]).withColumn("part", F.expr("int(pmod(xxhash64(node, 1), parts))"))
-    cells = cells.withColumn("with", F.explode(F.expr("sequence(0, parts - 1)"))).select(
-        "node", "table", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"),
-        (F.col("part") <= F.col("with")).alias("low"), F.xxhash64("dim", "table", "key", F.least("part", "with"), F.greatest("part", "with")).alias("cell"))
+    cells = pair_cells(places, ["dim", "table", "key"], PART_ROWS)
     filled = cells.join(hashed, "node").repartition("cell").sortWithinPartitions("cell")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def result(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            data = {n: np.asarray(table[n].combine_chunks()) for n in ("node", "table", "i", "j", "low", "copies", "cell")}
-            for n in ("unit", "keys"):
-                data[n] = table[n].combine_chunks()
-            borders = np.flatnonzero(np.diff(data["cell"])) + 1
-            out = []
-            for a, b in zip([0, *borders], [*borders, len(table)]):
-                cell = {n: x[a:b] for n, x in data.items()}
-                for n in ("unit", "keys"):
-                    cell[n] = np.asarray(cell[n].flatten()).reshape(b - a, -1)
-                links, label = _links_in_cell(cell, cosine)
-                some = np.flatnonzero((links > 0) | (label != np.arange(b - a)))
-                out.append((cell["node"][some], links[some], cell["node"][label[some]]))
-            columns = [pa.array(np.concatenate(c)) for c in zip(*out)]
-            yield pa.RecordBatch.from_arrays(columns, names=["node", "links", "root"])
-
-        held = None
-        for batch in batches:
-            part = pa.Table.from_batches([batch])
-            held = part if held is None else pa.concat_tables([held, part])
-            ids = np.asarray(held["cell"].combine_chunks())
-            whole = int(np.searchsorted(ids, ids[-1]))  # the last cell may go on in the next batch
-            if whole:
-                yield from result(held.slice(0, whole))
-                held = held.slice(whole)
-        if held is not None and len(held):
-            yield from result(held)
+        found = []
+        for cell in whole_cells(batches):
+            links, label = _links_in_cell(cell, cosine)
+            node, some = np.asarray(cell["node"]), np.flatnonzero((links > 0) | (label != np.arange(len(cell))))
+            found.append((node[some], links[some], node[label[some]]))
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["node", "links", "root"])
 
     found = materialize(filled.mapInArrow(compare, "node long, links long, root long"), "vector_links")
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
