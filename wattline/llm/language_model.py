@@ -247,7 +247,10 @@ def score_texts(docs: DataFrame, train: Column, text_column: str = "text", group
         """log10 probability of words (rows) in each group, by their counts in all and in each group."""
         share = np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)
         left = np.where(total > 0, np.minimum(DISCOUNT * distinct / np.maximum(total, 1), 1), 1)
-        return np.log10(share[:, 1:] + left[1:] * (share[:, :1] + left[0] * 10.0 ** spelling[:, None]))
+        with np.errstate(divide="ignore"):  # a very long word's chance is too small for a float, its logarithm isn't
+            share, left = np.log(share), np.log(left)
+        anywhere = np.logaddexp(share[:, :1], left[0] + spelling[:, None] * math.log(10))
+        return np.logaddexp(share[:, 1:], left[1:] + anywhere) / math.log(10)
 
     scores = [f"score{i}" for i in range(len(names))]
 
