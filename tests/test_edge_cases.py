@@ -320,3 +320,37 @@ def test_command_line_names_resolve():
     assert resolve("streaming.land_readings_stream") is land_readings_stream
     with pytest.raises(SystemExit):
         resolve("clean_hourly_series")
+
+
+def test_split_does_not_follow_the_process_time_zone(spark, monkeypatch):
+    import time
+
+    from wattline.operators.features import split_instant
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        cut = spark.range(1).select(split_instant().cast("string")).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert cut == "2024-12-31 23:00:00"
+
+
+def test_every_series_meets_every_one_of_many_periods(spark):
+    from pyspark.sql import functions as F
+
+    from wattline.operators.metrics import period_mape
+
+    ts = F.timestamp_seconds(F.lit(1_735_689_600))
+    history = spark.range(2).select(F.col("id").cast("string").alias("series_id"), ts.alias("ts"), F.lit(1.0).alias("value"))
+    absent = {c: F.lit(None).cast("double") for c in ("q10", "q90")} | {"model_name": F.lit("m"), "prediction_date": ts}
+    predictions = history.withColumnRenamed("value", "predicted_value").withColumns(absent)
+    periods = spark.range(10_001).select(F.col("id").cast("string").alias("period"), ts.alias("start_ts"), ts.alias("end_ts"))
+    assert period_mape(history, predictions, periods).count() == 20_002
+
+
+def test_each_supplied_forecaster_gets_its_own_model():
+    from wattline.operators.forecast import _load_once
+
+    assert [_load_once(str(i), lambda i=i: i) for i in (1, 2, 2)] == [1, 2, 2]

@@ -1,10 +1,12 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from wattline.operators.hourly import hourly_stats
+from wattline.operators.hourly import dedupe_first_reading, hourly_stats
 from wattline.plans import cleaning
 from wattline.streaming import jobs
 
@@ -94,12 +96,13 @@ def test_hourly_stream_resumes_after_a_stop(spark, root):
     assert (g["value"] - w["value"]).abs().fillna(0).max() < 1e-6
 
 
-def test_single_batch_stream_refresh_equals_batch_refresh(spark, root):
-    from wattline.plans.refresh import refresh_history
+@pytest.mark.parametrize("hold_back", [False, True])
+def test_single_batch_stream_refresh_equals_batch_refresh(spark, root, hold_back):
+    from wattline.plans.refresh import refresh_history, refresh_history_hold_back
 
     key = ["series_id", "ts"]
-    streamed = jobs.refresh_history_stream(spark, root).toPandas().sort_values(key).reset_index(drop=True)
-    batch = refresh_history(spark, root).toPandas().sort_values(key).reset_index(drop=True)
+    streamed = jobs.refresh_history_stream(spark, root, hold_back=hold_back).toPandas().sort_values(key).reset_index(drop=True)
+    batch = (refresh_history_hold_back if hold_back else refresh_history)(spark, root).toPandas().sort_values(key).reset_index(drop=True)
     assert streamed[key + ["source"]].equals(batch[key + ["source"]])
     assert (streamed["value"].isna() == batch["value"].isna()).all()
     assert (streamed["value"] - batch["value"]).abs().fillna(0).max() < 1e-6
@@ -118,3 +121,28 @@ def test_stream_refresh_over_several_arrivals(spark, root):
     assert got.groupBy("series_id", "ts").count().filter("count > 1").count() == 0
     assert _same(got.join(stored.select("series_id", "ts"), ["series_id", "ts"], "left_semi"), stored)
     assert got.count() > stored.count()
+
+
+def test_replay_finishes_a_staged_merge_that_was_interrupted(spark, root, tmp_path):
+    from wattline.streaming import keyed_store as ks
+
+    first, second = _feed_parts(spark, root, parts=2)
+    store, staging = str(tmp_path / "store"), str(tmp_path / "staging")
+    merge = lambda batch, at: ks.merge_batch(spark, batch, store, at, dedupe_first_reading, jobs.READING_COLUMNS)
+    merge(first, str(tmp_path / "s0"))
+    # As after a stop: the merged rows are staged and the live partitions they replace are gone.
+    merged = ks.with_partitions(dedupe_first_reading(first.unionByName(second).select(*jobs.READING_COLUMNS)), 4)
+    ks._write(merged, staging, dynamic=False)
+    lost = ks.with_partitions(first.limit(0).select(*jobs.READING_COLUMNS), 4)
+    ks._write(lost, store, dynamic=False)
+    merge(second, staging)
+    assert _same(ks.read_store(spark, store, jobs.READING_COLUMNS), dedupe_first_reading(first.unionByName(second).select(*jobs.READING_COLUMNS)))
+
+
+def test_an_unfinished_first_write_counts_as_no_store(spark, root, tmp_path):
+    from wattline.streaming import keyed_store as ks
+
+    (tmp_path / "store" / "_temporary").mkdir(parents=True)
+    batch = _feed_parts(spark, root, parts=2)[0]
+    ks.merge_batch(spark, batch, str(tmp_path / "store"), str(tmp_path / "s"), dedupe_first_reading, jobs.READING_COLUMNS)
+    assert ks.read_store(spark, str(tmp_path / "store"), jobs.READING_COLUMNS).count() > 0

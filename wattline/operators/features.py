@@ -117,8 +117,8 @@ def build_features(history: DataFrame, tz: str = cal.LOCAL_TZ, keys=("series_id"
 
 
 def split_instant(at: dt.datetime = SPLIT_AT, tz: str = cal.LOCAL_TZ) -> Column:
-    """The UTC instant of local midnight ``at`` in ``tz``."""
-    return F.to_utc_timestamp(F.lit(at), tz)
+    """The UTC instant of local midnight ``at`` in ``tz``, whatever zone the Python process is in."""
+    return F.to_utc_timestamp(F.lit(at.isoformat(" ")).cast("timestamp"), tz)
 
 
 def time_split(features: DataFrame, at: dt.datetime = SPLIT_AT, tz: str = cal.LOCAL_TZ) -> DataFrame:

@@ -12,6 +12,7 @@ of a series or the number of origins, and the join spreads evenly over the clust
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 import numpy as np
@@ -172,15 +173,15 @@ class SeasonalNaiveForecaster:
         })
 
 
-_LOADED: dict[int, object] = {}
+_LOADED: dict[str, object] = {}
 
 
-def _load_once(factory: Callable[[], object]):
-    """One model instance per Python worker, however many series it serves."""
-    key = id(factory)
-    if key not in _LOADED:
-        _LOADED[key] = factory()
-    return _LOADED[key]
+def _load_once(token: str, factory: Callable[[], object]):
+    """One model instance per Python worker and forecast call, however many series it serves."""
+    if token not in _LOADED:
+        _LOADED.clear()
+        _LOADED[token] = factory()
+    return _LOADED[token]
 
 
 def supplied_forecast(
@@ -197,6 +198,8 @@ def supplied_forecast(
     the Python worker as an Arrow batch.
     """
 
+    token = uuid.uuid4().hex
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ts")
         ts = pd.to_datetime(pdf["ts"])
@@ -207,7 +210,7 @@ def supplied_forecast(
         )
         if not complete:
             return pd.DataFrame(columns=[f.name for f in FORECAST_SCHEMA.fields])
-        model = _load_once(factory)
+        model = _load_once(token, factory)
         out = model.predict(pdf.assign(ts=ts)[["ts", "value"]].reset_index(drop=True), horizon, list(quantiles))
         out.insert(0, "series_id", pdf["series_id"].iloc[0])
         out.insert(1, "step", np.arange(1, horizon + 1, dtype="int32"))

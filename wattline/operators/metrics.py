@@ -90,26 +90,11 @@ def dashboard_summary(history: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
-PERIOD_LIMIT = 10_000
-
-
-def period_names(periods: DataFrame, limit: int = PERIOD_LIMIT):
-    """The period names as an array literal, after checking the table is a small dimension.
-
-    Every series is scored in every period, so the names are attached to each series row
-    by an explode; the output grows with series times periods and never pairs rows.
-    """
-    names = [r[0] for r in periods.select("period").limit(limit + 1).collect()]
-    if len(names) > limit:
-        raise ValueError(f"more than {limit} periods; score them in batches of periods")
-    return F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
-
-
 def period_mape(history: DataFrame, predictions: DataFrame, periods: DataFrame) -> DataFrame:
     """MAPE per stored series and named period, every combination present.
 
     Scored pairs meet the periods through a range join; the full series-by-period frame
-    comes from the distinct series and the size-checked periods table.
+    comes from the distinct series and the periods, however many there are.
     """
     pairs = scored_pairs(align(predictions, history)).filter(F.col("actual") != 0)
     per = range_join(pairs, periods.select("period", "start_ts", "end_ts"), "start_ts", "end_ts", True)
@@ -117,9 +102,7 @@ def period_mape(history: DataFrame, predictions: DataFrame, periods: DataFrame)
         F.count(F.lit(1)).alias("matched"),
         percent_error_mean(F.col("predicted_value"), F.col("actual")).alias("mape"),
     )
-    frame = history.select("series_id").distinct().select(
-        "series_id", F.explode(period_names(periods)).alias("period")
-    )
+    frame = history.select("series_id").distinct().crossJoin(periods.select("period"))
     return frame.join(scores, ["series_id", "period"], "left").select(
         "series_id", "period", F.coalesce("matched", F.lit(0)).cast("long").alias("matched"), "mape"
     )

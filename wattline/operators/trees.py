@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from wattline.operators.features import FEATURES, TARGET
 
+TRAIN_PARTITIONS = 16
+
 
 @dataclass
 class GBTParams:
@@ -64,18 +66,13 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.withColumn("label", F.col(TARGET).cast("double"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core for training; a larger partitioning is kept.
-
-    Each boosting round runs a few small distributed jobs, so a training set read from
-    one file would otherwise keep a single core busy.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+def arranged(df: DataFrame) -> DataFrame:
+    """Training rows in a fixed layout: boosting samples by partition, so the same rows give the same trees anywhere."""
+    return df.repartition(TRAIN_PARTITIONS, "series_id", "ts").sortWithinPartitions("series_id", "ts")
 
 
 def fit(train: DataFrame, params: GBTParams = GBTParams(), validation_col: str | None = None) -> PipelineModel:
-    return estimator(params, validation_col).fit(spread(labelled(train)))
+    return estimator(params, validation_col).fit(arranged(labelled(train)))
 
 
 def trees_in(model: PipelineModel) -> int:

@@ -231,3 +231,56 @@ FROM ({BUILD_FEATURES_SQL}) WHERE ts >= {SPLIT_SQL} GROUP BY 1
 
 
 SEASONAL_NAIVE_MAE_SQL = _seasonal_naive_mae_sql()
+
+
+def area_load(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly load in MW per grid area, and with a null area for the whole grid, with the series it rests on."""
+    ensure_utc(spark)
+    used = read_table(spark, root, "series").filter("kind = 'REALISED' and unit in ('MW', 'kW')").select("series_id", "area_code", "unit")
+    value = F.when(~F.isnan("value"), F.col("value")) / F.when(F.col("unit") == "kW", 1000.0).otherwise(1.0)
+    rows = read_table(spark, root, "history").select("series_id", "ts", "value").join(F.broadcast(used), "series_id").withColumn("mw", value)
+    loads = [F.sum("mw").alias("load_mw"), F.count("mw").alias("reporting")]
+    areas = rows.groupBy("area_code", "ts").agg(*loads).join(F.broadcast(used.groupBy("area_code").agg(F.count("*").alias("expected"))), "area_code")
+    grid = rows.groupBy("ts").agg(*loads).crossJoin(F.broadcast(used.agg(F.count("*").alias("expected"))))
+    return areas.unionByName(grid.withColumn("area_code", F.lit(None).cast("string")))
+
+
+def forecast_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per series, model and lead time: error against actuals and against last week, and how often the band holds."""
+    ensure_utc(spark)
+    known = read_table(spark, root, "history").filter("value is not null and not isnan(value)")
+    actual = known.select("series_id", "ts", F.col("value").alias("actual"))
+    week_ago = known.select("series_id", (F.col("ts") + F.expr("interval 168 hours")).alias("ts"), F.col("value").alias("naive"))
+    point = F.when(~F.isnan("predicted_value"), F.col("predicted_value"))
+    rows = read_table(spark, root, "predictions").filter(point.isNotNull()).join(actual, ["series_id", "ts"]).join(week_ago, ["series_id", "ts"])
+    banded = F.expr("not isnan(q10) and not isnan(q90) and q10 is not null and q90 is not null")
+    held = F.when(banded, F.expr("double(q10 <= actual and actual <= q90)"))
+    return rows.groupBy("series_id", "model_name", "step").agg(
+        F.count("*").alias("matched"), F.avg(F.abs(F.col("predicted_value") - F.col("actual"))).alias("mae"),
+        F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive_mae"), F.count(held).alias("banded"), F.avg(held).alias("coverage"))
+
+
+AREA_LOAD_SQL = """
+WITH used AS (SELECT series_id, area_code, unit FROM series WHERE kind = 'REALISED' AND unit IN ('MW', 'kW')),
+rows AS (
+  SELECT area_code, ts, CASE WHEN isnan(value) THEN NULL WHEN unit = 'kW' THEN value / 1000 ELSE value END AS mw
+  FROM history JOIN used USING (series_id))
+SELECT area_code, ts, sum(mw) AS load_mw, count(mw) AS reporting,
+  (SELECT count(*) FROM used u WHERE u.area_code = rows.area_code) AS expected
+FROM rows GROUP BY area_code, ts
+UNION ALL
+SELECT NULL, ts, sum(mw), count(mw), (SELECT count(*) FROM used) FROM rows GROUP BY ts
+"""
+
+FORECAST_SCORECARD_SQL = """
+WITH known AS (SELECT series_id, ts, value FROM history WHERE value IS NOT NULL AND NOT isnan(value)),
+scored AS (
+  SELECT p.*, a.value AS actual, n.value AS naive, q10 IS NOT NULL AND q90 IS NOT NULL AS banded
+  FROM predictions p JOIN known a ON a.series_id = p.series_id AND a.ts = p.ts
+  JOIN known n ON n.series_id = p.series_id AND n.ts = p.ts - INTERVAL 168 HOUR
+  WHERE predicted_value IS NOT NULL AND NOT isnan(predicted_value))
+SELECT series_id, model_name, step, count(*) AS matched, avg(abs(predicted_value - actual)) AS mae,
+  avg(abs(naive - actual)) AS naive_mae, count(*) FILTER (banded) AS banded,
+  avg(CASE WHEN banded THEN CAST(actual BETWEEN q10 AND q90 AS INT) END) AS coverage
+FROM scored GROUP BY series_id, model_name, step
+"""

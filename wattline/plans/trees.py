@@ -1,8 +1,7 @@
 """Tree-model jobs: the baseline fit, the legacy hold-out experiment, tuning and scoring.
 
 Fitted models live in a model store under the shared checkpoint folder, one folder per
-data root and model name, so a model fit by one job is reloaded by the next instead of
-being fit again.
+content of history and model name, so a model is reloaded only for the data it was fit on.
 """
 
 from __future__ import annotations
@@ -26,7 +25,10 @@ TUNED_ES = "gbt_tuned_es"
 
 
 def model_store(spark: SparkSession, root: str, name: str) -> str:
-    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    """Where the model of this name for the present content of history lies."""
+    history = read_table(spark, root, "history")
+    content = history.agg(F.count("*"), F.sum(F.xxhash64("series_id", "ts", "value").cast("decimal(38,0)"))).first()
+    digest = hashlib.sha1(f"{root.rstrip('/')} {content[0]} {content[1]}".encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/wattline/models/{digest}/{name}"
 
 
@@ -35,10 +37,10 @@ def split_features(spark: SparkSession, root: str) -> DataFrame:
     return feat.time_split(feat.build_features(read_table(spark, root, "history")))
 
 
-def baseline_model(spark: SparkSession, root: str, params: trees.GBTParams = trees.GBTParams()):
-    """The baseline model for ``root``: reloaded when stored, else fit on the train rows and saved."""
+def baseline_model(spark: SparkSession, root: str, params: trees.GBTParams = trees.GBTParams(), refit: bool = False):
+    """The baseline model for ``root``: reloaded when stored for the same history, else fit on the train rows and saved."""
     path = model_store(spark, root, BASELINE)
-    if trees.exists(spark, path):
+    if not refit and trees.exists(spark, path):
         model, stored = trees.load(spark, path)
         if stored == params:
             return model, path
@@ -51,7 +53,7 @@ def baseline_model(spark: SparkSession, root: str, params: trees.GBTParams = tre
 def fit_gbt_baseline(spark: SparkSession, root: str, params: trees.GBTParams = trees.GBTParams()) -> DataFrame:
     """Fit the baseline trees on all series' training rows and report the fit."""
     train = split_features(spark, root).filter(F.col("part") == "train")
-    model, _ = baseline_model(spark, root, params)
+    model, _ = baseline_model(spark, root, params, refit=True)
     scored = trees.score(model, train, BASELINE)
     return scored.groupBy("model_name").agg(
         F.count(F.lit(1)).alias("n_train"),

@@ -119,11 +119,14 @@ def _all_copies_once(rows: DataFrame) -> DataFrame:
 
 def refresh_stream(
     spark: SparkSession, source: str, history_path: str, raw_store: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, available_now: bool = True, buckets: int = 4,
+    max_files_per_trigger: int | None = None, available_now: bool = True, buckets: int = 4, hold_back: bool = True,
 ):
     """On each arrival batch: store the new readings, then refresh the series that received
     readings from their stored readings and append the hours it adds to history.
 
+    Hours after a series' last hour with its own value wait for a later batch; without
+    ``hold_back`` they are stored at once, repeating the hour before for good.
+
     Series without new readings would offer nothing new, so each batch reads the raw store
     only for the buckets of its series and from their earliest refresh cut on (pruned
     partitions), and the work per batch follows the batch, not the whole store.
@@ -147,7 +150,7 @@ def refresh_stream(
                 lower = scalar_instant(marks.select(refresh_cut(F.col("mark")).alias("ts")), how="min")
                 raw = raw.filter(F.col("day") >= F.to_date(lower))
             readings = raw.select(*READING_COLUMNS).join(arrived, "series_id", "left_semi")
-            result = refresh_from_readings(history, readings, scalar_instant(readings, "received_at"))
+            result = refresh_from_readings(history, readings, scalar_instant(readings, "received_at"), hold_back)
             result.inserted.select(*[f.name for f in HISTORY.fields]).write.mode("append").parquet(history_path)
         finally:
             arrived.unpersist()
@@ -156,7 +159,7 @@ def refresh_stream(
     return _run(stream.writeStream.foreachBatch(each), checkpoint, available_now)
 
 
-def refresh_history_stream(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+def refresh_history_stream(spark: SparkSession, root: str, run: str | None = None, hold_back: bool = True) -> DataFrame:
     """Keep a copy of history current from the readings stream; return it at the end."""
     from wattline.sources.tables import read_table
 
@@ -164,7 +167,7 @@ def refresh_history_stream(spark: SparkSession, root: str, run: str | None = Non
     base = work_dir(spark, "refresh-stream", run)
     history_path = f"{base}/history"
     read_table(spark, root, "history").write.mode("overwrite").parquet(history_path)
-    refresh_stream(spark, table_glob(root, "readings"), history_path, f"{base}/raw", f"{base}/checkpoint")
+    refresh_stream(spark, table_glob(root, "readings"), history_path, f"{base}/raw", f"{base}/checkpoint", hold_back=hold_back)
     return spark.read.schema(HISTORY).parquet(history_path)
 
 

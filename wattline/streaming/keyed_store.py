@@ -4,7 +4,8 @@ Rows are partitioned by UTC day of ``ts`` and a hash bucket of ``series_id``. Me
 batch reads only the partitions it touches (literal partition filters, so the scan is
 pruned), resolves each key among stored and new rows, stages the result, and replaces
 exactly those partitions. Resolving is deterministic, so replaying a batch after a
-failure rewrites the same content.
+failure rewrites the same content. A stop while partitions are being replaced leaves the
+complete staged copy, which the replayed batch puts in place before anything else.
 """
 
 from __future__ import annotations
@@ -25,13 +26,12 @@ def with_partitions(df: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has ended; an interrupted first write counts as none."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(p) and len(fs.listStatus(p)) > 0
-    )
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
 
 
 def _write(df: DataFrame, path: str, dynamic: bool, spread: int = 1) -> None:
@@ -56,8 +56,14 @@ def merge_batch(
     columns: list[str],
     buckets: int = 4,
 ) -> None:
-    """Merge ``batch`` into the table at ``path``; ``resolve`` keeps one row per key."""
-    if not _exists(spark, path):
+    """Merge ``batch`` into the table at ``path``; ``resolve`` keeps one row per key.
+
+    ``staging`` belongs to this batch alone, so that its replay finds what it had staged.
+    """
+    if _finished(spark, staging):
+        _write(spark.read.parquet(staging), path, dynamic=True)
+        return
+    if not _finished(spark, path):
         _write(with_partitions(resolve(batch.select(*columns)), buckets), path, dynamic=False)
         return
     new = with_partitions(batch.select(*columns), buckets).persist()
