@@ -25,8 +25,10 @@ from wattline.session import small_side
 
 # Lists of candidates up to this many rows are sent to every task instead of moving the texts.
 CANDIDATE_LIMIT = 1_000_000
-# Larger groups of candidates are compared in parts of about this many sets, and so many shingles at a time.
+# Larger groups of candidates are compared in parts of about this many sets, and so many shingles at a time. A bucket
+# of signatures holds about so many.
 PART_SETS = 500
+BUCKET_SIGNATURES = 1_000_000
 PART_SHINGLES = 4_096
 
 
@@ -90,6 +92,31 @@ def _sets(docs: DataFrame, id_column: str, text_column: str, width: int, percent
         digest, f"id {kind}, n_shingles long, set long, signatures array<long>")
 
 
+def _shared_signatures(nodes: DataFrame, total: int) -> DataFrame:
+    """(set, signature, first) where several sets of rows (set, signatures) share a signature; ``first`` is one of them.
+
+    A set's signatures travel together to the bucket they fall in, which takes a third of the room of single rows.
+    """
+    buckets = max(nodes.sparkSession.sparkContext.defaultParallelism, total // BUCKET_SIGNATURES + 1)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            sizes = np.diff(np.asarray(batch.column(1).offsets))
+            values, row = np.asarray(batch.column(1).flatten()).view(np.uint64), np.repeat(np.arange(len(batch)), sizes)
+            bucket = ((values >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            start = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(bucket) != 0)))  # they come sorted
+            lists = pa.ListArray.from_arrays(np.append(start, len(values)).astype(np.int32), values.view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row[start])), pa.array(bucket[start]), lists], names=["set", "bucket", "signatures"])
+
+    dealt = nodes.select("set", "signatures").mapInArrow(deal, "set long, bucket long, signatures array<long>").repartition("bucket")
+    same = W.partitionBy("bucket", "signature")
+    members = dealt.select("set", "bucket", F.explode("signatures").alias("signature"))
+    members = members.withColumns({"first": F.min("set").over(same), "last": F.max("set").over(same)})
+    return members.filter("first != last").select("set", "signature", "first")
+
+
 def _shingles(docs: DataFrame, width: int) -> DataFrame:
     """(set, shingles) for rows of (set, text)."""
 
@@ -155,10 +182,8 @@ def near_duplicates(
     """
     kept = materialize(_sets(docs, id_column, text_column, width, percent), "sets")
     nodes = kept.filter("n_shingles > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("signatures").alias("signatures"))
-    members = nodes.select("set", F.explode("signatures").alias("signature"))
-    same = W.partitionBy("signature")
-    members = members.withColumns({"first": F.min("set").over(same), "last": F.max("set").over(same)})
-    members = materialize(members.filter("first != last").select("set", "signature", "first"), "candidates")
+    total = kept.agg(F.coalesce(F.sum(F.size("signatures")), F.lit(0))).first()[0]
+    members = materialize(_shared_signatures(nodes, total), "candidates")
 
     wanted = members.select("set").distinct().join(kept.select("set", F.col("id").alias("_id")), "set")
     wanted, _ = small_side(wanted.groupBy("set").agg(F.min("_id").alias("_id")), CANDIDATE_LIMIT)
@@ -170,6 +195,7 @@ def near_duplicates(
     groups = connected_components(links)
     placed = members.join(groups, members["set"] == groups["node"], "left").select(
         "signature", "set", "first", F.coalesce("component", "set").alias("component"))
+    same = W.partitionBy("signature")
     placed = placed.withColumns({"low": F.min("component").over(same), "high": F.max("component").over(same)})
     apart = materialize(placed.filter("low != high").select("set", "first"), "apart")
     chained = connected_components(apart.select(F.col("set").alias("a"), F.col("first").alias("b")))
