@@ -157,12 +157,26 @@ def test_toxicity_learns_words_and_spares_quotations(spark):
 def test_language_model_prefers_what_it_has_seen(spark, odd):
     from pyspark.sql import functions as F
 
-    scored = score_texts(odd, F.col("doc_id") != 7, group_column="lang").toPandas()
+    scored = score_texts(odd, F.col("doc_id") != 7).toPandas()
     assert len(scored) == 10 and scored["score"].lt(0).all() and np.isfinite(scored["score"]).all()
     assert scored.set_index("doc_id").loc[0, "n_tokens"] == 1
     assert scored["train_tokens"].nunique() == 1 and set(scored.columns) >= {"lang", "rows", "bits_per_byte"}
 
 
+def test_language_model_reads_words_in_order_and_learns_on_the_way(spark):
+    from pyspark.sql import functions as F
+
+    words = [f"{a}{b}" for a in ("stone", "river", "cloud", "field") for b in ("wall", "bank", "line", "side")]
+    rng = np.random.default_rng(5)
+    fresh = " ".join("".join(rng.choice(list("bcdfgaeiou"), 7)) for _ in range(40))
+    texts = [" ".join(words), " ".join(words), " ".join(words[::-1]), fresh, f"{fresh} {fresh}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") == 0).collect()}
+    assert found[0]["score"] == pytest.approx(found[1]["score"]) and found[1]["base_score"] == pytest.approx(found[2]["base_score"])
+    assert found[1]["score"] > found[2]["score"] + 1
+    assert found[4]["score"] > 1.7 * found[3]["score"]
+
+
 def test_main_text_without_the_rest(spark):
     page = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><ul><li><a href='/'>Home</a></ul></nav>"
             "<article><h1>A &amp; B</h1><p>First  line<br>goes on here, in one block.<p>Second part.</article><footer>&copy; Someone</footer>")

@@ -40,6 +40,15 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return run(BASE), run(pow(BASE, -1, 2**64))
 
 
+def running_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(sums, inverse): bytes a to b have the hash ``(sums[b] - sums[a]) * inverse[a]`` wherever they stand, before mixing."""
+    size = len(data)
+    powers, inverse = _powers(1 << max(21, size.bit_length()))
+    sums = np.zeros(size + 1, dtype=np.uint64)
+    np.cumsum(_values[data] * powers[:size], out=sums[1:])
+    return sums, inverse
+
+
 def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, bounds of each text in them) for runs of texts; a null counts as an empty text."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "").cast(pa.large_binary())
@@ -68,9 +77,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     after = np.concatenate((space[1:], [True]))
     start = np.flatnonzero(~space & (before | edge[:-1]))
     end = np.flatnonzero(~space & (after | edge[1:])) + 1
-    powers, inverse = _powers(1 << max(21, size.bit_length()))
-    sums = np.zeros(size + 1, dtype=np.uint64)
-    np.cumsum(_values[data] * powers[:size], out=sums[1:])
+    sums, inverse = running_sums(data)
     hashes = mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
     return np.searchsorted(bounds, start, "right") - 1, hashes, start, end
 

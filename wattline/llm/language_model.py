@@ -1,11 +1,10 @@
-"""Score texts with a language model whose unseen words are coded bit by bit by logistic context mixing.
-
-A text comes from one of a few groups, such as languages, each with its own word counts; its probability is the groups'
-mean. A word's probability is its discounted share of the group's words; what the discount leaves goes to its share of
-all training words, and what that leaves to a byte model. That model writes a word's bytes and its end as bits of a Huffman code. For every bit, counts under several hashed contexts
-(the last 0 to 5 bytes of the word) give predictions; a gate picks the weights that combine them in the logistic domain,
-and a table learned alongside corrects the result. Contexts end at the word, so each distinct word is scored once,
-however often it occurs, and texts only look words up.
+"""Score texts by online context mixing: a text is predicted bit by bit, and its score is the chance of all its bits.
+
+A text's bytes and its end are written as bits of a Huffman code. For every bit, counts under several hashed contexts give
+predictions: the last 1 to 4 bytes, the text since the last word began and since the word before it began. Contexts reach
+across words, so their order matters. The counts are those of the training texts and of the text itself as far as it is
+read. A gate picks the weights that combine the predictions in the logistic domain, and a table corrects the result; both
+are refined as the text is read. Every text starts from the same state, so its score depends on no other scored text.
 """
 
 from __future__ import annotations
@@ -21,22 +20,30 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.hashing import mix, text_blocks, word_hashes
+from wattline.llm.hashing import mix, running_sums, text_blocks, word_hashes
 from wattline.llm.storage import materialize
 
-ORDERS = 6
-SLOT_BITS = 18
-GATES = ORDERS + 1
+BYTES_BACK = (1, 2, 3, 4)
+WORDS_BACK = (1, 2)
+CONTEXTS = len(BYTES_BACK) + len(WORDS_BACK)
+SLOT_BITS = 19
+# Slots of the training counts that travel in one row.
+PART_SLOTS = 1 << 12
+GATES = CONTEXTS + 1
 LEVELS = 24
-# Share of a count that goes to unseen words, and how many words are learned from between two updates of the weights.
-DISCOUNT = 0.75
-UPDATE_WORDS = 1_000
+# Training counts weigh as at most so many bits seen, and a bit of the text itself as so many.
+TRAINED_LIMIT = 60.0
+OWN_WEIGHT = 2.0
+START_WEIGHT = 0.3
 RATE = 0.5
+# Texts of about so many bytes together are read side by side.
+GROUP_BYTES = 1 << 18
+# What a text teaches is taken in after so many bytes at least and at most; in between, after a sixteenth of what is read.
+LEAST_STEP, MOST_STEP = 32, 1024
 # Words with the highest counts, at most so many, are sent to every task; the others are joined.
 FREQUENT_WORDS = 300_000
-# Groups told apart; the rarer ones share the last place.
-MAX_GROUPS = 8
-END, START = 256, 257
+END = 256
+NODES = np.random.default_rng(11).integers(0, 2**64, 2 * END + 2, dtype=np.uint64)
 
 
 @dataclass
@@ -71,248 +78,228 @@ class BitCode:
         return cls(np.cumsum(length) - length, length, flat[:, 1], flat[:, 0])
 
 
-def _spelled(words: pa.Array, code: BitCode) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word index, bit, slot under each order) of every bit of the words."""
-    words = words.cast(pa.large_binary())
-    _, offsets, data = words.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1]
-    sizes = np.diff(bounds)
-    data = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]] if bounds[-1] else np.zeros(0, np.uint8)
-    stops = np.cumsum(sizes + 1) - 1
-    symbols = np.full(len(data) + len(words), END, dtype=np.int64)
-    inner = np.ones(len(symbols), dtype=bool)
-    inner[stops] = False
-    symbols[inner] = data
-    word = np.repeat(np.arange(len(words)), sizes + 1)
-    place = np.arange(len(symbols)) - np.repeat(stops - sizes, sizes + 1)
-    times = code.length[symbols]
-    symbol = np.repeat(np.arange(len(symbols)), times)
-    step = np.arange(len(symbol)) - np.repeat(np.cumsum(times) - times, times) + code.offset[symbols][symbol]
-    node, context = code.nodes[step].astype(np.uint64), np.zeros(len(symbols), np.uint64)
-    slots = np.empty((ORDERS, len(symbol)), np.int64)
-    for order in range(ORDERS):
-        if order:
-            back = np.roll(symbols, order)
-            context = mix(context * np.uint64(521) + np.where(place >= order, back, START).astype(np.uint64))
-        slots[order] = (mix(context[symbol] + node * np.uint64(0x9E3779B97F4A7C15) + np.uint64(order)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + (order << SLOT_BITS)
-    return word[symbol], code.bits[step], slots
+class Texts:
+    """A block of texts as bits with the hashes of their contexts."""
+
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, code: BitCode):
+        self.data, self.bounds, self.code = np.append(data, np.uint8(0)), bounds, code
+        self.sums, self.inverse = running_sums(data)
+        start = word_hashes(data, bounds)[2]
+        self.start = np.concatenate((np.zeros(max(WORDS_BACK), np.int64), start))
+        self.words = np.zeros(len(data) + 2, np.int32)
+        self.words[start + 1] = 1
+        np.cumsum(self.words, out=self.words)
+
+    def groups(self) -> Iterator[np.ndarray]:
+        """Texts of like length, the longest first."""
+        sizes = np.diff(self.bounds)
+        order = np.argsort(-sizes, kind="stable")
+        group = np.cumsum(sizes[order] + 1) // GROUP_BYTES
+        yield from np.split(order, np.flatnonzero(np.diff(group)) + 1)
+
+    def bits(self, texts: np.ndarray, a: int, b: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(place in ``texts``, bit, hash under each context) of every bit of the bytes and ends at places a to b."""
+        first, last = self.bounds[texts], self.bounds[texts + 1]
+        count = np.maximum(np.minimum(b, last - first + 1) - a, 0)
+        text = np.repeat(np.arange(len(texts)), count)
+        at = np.arange(len(text)) + np.repeat(first + a - np.cumsum(count) + count, count)
+        symbol = np.where(at < last[text], self.data[at], END)
+        hashes = np.empty((CONTEXTS, len(at)), np.uint64)
+        words = self.words[at] + max(WORDS_BACK)
+        for i, since in enumerate([*(at - n for n in BYTES_BACK), *(self.start[words - n] for n in WORDS_BACK)]):
+            since = np.maximum(since, first[text])
+            hashes[i] = mix((self.sums[at] - self.sums[since]) * self.inverse[since] + np.uint64(i))
+        times = self.code.length[symbol]
+        of = np.repeat(np.arange(len(symbol)), times)
+        step = np.arange(len(of)) + np.repeat(self.code.offset[symbol] - np.cumsum(times) + times, times)
+        return text[of], self.code.bits[step], hashes[:, of] + NODES[self.code.nodes[step]]
+
+
+def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Where the counts of hashed contexts lie; each context has 2 ** ``bits`` places of its own."""
+    return (hashes >> np.uint64(64 - bits)).view(np.int64) + (np.arange(CONTEXTS) << bits)[:, None]
 
 
 class Mixer:
-    """Gated weights over the contexts' predictions, and the table that corrects their mix; both learn as bits come."""
-
-    def __init__(self, zeros: np.ndarray, ones: np.ndarray):
-        self.zeros, self.ones = zeros, ones
-        self.weights = np.full((GATES, ORDERS), 1.0 / ORDERS)
-        middle = 1 / (1 + np.exp(-(np.arange(LEVELS) - LEVELS / 2 + 0.5) / 2))
-        self.table = np.tile(np.stack([1 - middle, middle]) * 20, (GATES, 1, 1))
-
-    def predict(self, slots: np.ndarray, own: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-        """(chance of a 1, inputs, gate, mix, level). ``own``: the bits themselves, left out of the counts learned from them."""
-        zeros, ones = self.zeros[slots], self.ones[slots]
-        if own is not None:
-            zeros, ones = np.maximum(zeros - (1 - own), 0), np.maximum(ones - own, 0)
-        inputs = np.log((ones + 0.1) / (zeros + 0.1))
-        gate = (zeros + ones > 0).sum(axis=0)
-        mixed = 1 / (1 + np.exp(-np.clip((inputs * self.weights[gate].T).sum(axis=0), -12, 12)))
-        level = np.clip(np.log(mixed / (1 - mixed)) * 2 + LEVELS / 2, 0, LEVELS - 1).astype(np.int64)
-        refined = self.table[gate, 1, level] / self.table[gate, :, level].sum(axis=1)
-        return 0.75 * mixed + 0.25 * refined, inputs, gate, mixed, level
-
-    def learn(self, slots: np.ndarray, bits: np.ndarray) -> None:
-        _, inputs, gate, mixed, level = self.predict(slots, bits)
-        error, seen = bits - mixed, np.bincount(gate, minlength=GATES) + 100.0
-        for order in range(ORDERS):
-            self.weights[:, order] += RATE * np.bincount(gate, error * inputs[order], GATES) / seen / 4
-        np.add.at(self.table, (gate, bits, level), 1.0)
-
-
-def _word_counts(docs: DataFrame, groups: int) -> DataFrame:
-    """(hash, word, count, count in each group) of every distinct word of rows of (text, group: null unless learned from)."""
-    names = ["count", *(f"count{i}" for i in range(groups))]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            group = np.asarray(batch.column(1).fill_null(groups).cast(pa.int64()))
-            for first, data, bounds in text_blocks(batch.column(0)):
-                text, hashes, start, end = word_hashes(data, bounds)
-                keys, place, which = np.unique(hashes, return_index=True, return_inverse=True)
-                counts = np.bincount(which * (groups + 1) + group[first + text], minlength=len(keys) * (groups + 1)).reshape(-1, groups + 1)[:, :groups]
-                whole = data.tobytes()
-                words = [whole[a:b].lower() for a, b in zip(start[place].tolist(), end[place].tolist())]
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(words, pa.binary()), pa.array(counts.sum(axis=1)), *map(pa.array, counts.T.copy())], names=["hash", "word", *names])
-
-    schema = "hash long, word binary, " + ", ".join(f"{n} long" for n in names)
-    return docs.select("text", "group").mapInArrow(count, schema).groupBy("hash", "word").agg(*(F.sum(n).alias(n) for n in names))
+    """Reads texts side by side. Each has its own counts, weights and table, which it refines as its bits come.
 
+    Counts are complex numbers, zeros + ones * i, so that one look-up gets both.
+    """
 
-def _learned(words: DataFrame) -> tuple[BitCode, Mixer]:
-    """The byte model of all training words, each taken once."""
-    training = words.filter("count > 0").select("word")
+    def __init__(self, trained: np.ndarray, texts: int, size: int):
+        self.trained, self.own_bits = trained, min(22, max(12, size.bit_length() + 1))
+        self.own = np.zeros(CONTEXTS << self.own_bits, np.complex64)
+        self.salt = mix(np.arange(1, texts + 1, dtype=np.uint64))
+        self.weights = np.full((CONTEXTS, texts * GATES), START_WEIGHT, np.float32)
+        middle = 1 / (1 + np.exp(-(np.arange(LEVELS) - LEVELS / 2 + 0.5) / 2))
+        self.table = np.tile(np.stack([1 - middle, middle], axis=1) * 20, (texts * GATES, 1))
+
+    def read(self, text: np.ndarray, bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """log10 chance of each bit, all predicted before any is learned from."""
+        own = _slots(hashes + self.salt[text], self.own_bits)
+        counts = self.trained[_slots(hashes, SLOT_BITS)] + self.own[own]
+        zeros, ones = counts.real, counts.imag
+        inputs = np.log((ones + np.float32(0.1)) / (zeros + np.float32(0.1)))
+        gate, mixed = text * GATES, np.zeros(len(bits))
+        for known in counts != 0:
+            gate += known
+        for weights, x in zip(self.weights, inputs):
+            mixed += weights[gate] * x
+        mixed = 1 / (1 + np.exp(-np.clip(mixed, -12, 12)))
+        level = gate * LEVELS + np.clip(np.log(mixed / (1 - mixed)) * 2 + LEVELS / 2, 0, LEVELS - 1).astype(np.int64)
+        refined = self.table[level]
+        one = 0.75 * mixed + 0.25 * refined[:, 1] / refined.sum(axis=1)
+
+        error, n = (bits - mixed).astype(np.float32), self.weights.shape[1]
+        seen = np.bincount(gate, minlength=n) + 100.0
+        for weights, x in zip(self.weights, inputs):
+            weights += RATE * np.bincount(gate, error * x, n) / seen
+        np.add.at(self.table.reshape(-1), level * 2 + bits, 1.0)
+        np.add.at(self.own.view(np.float32), (own * 2 + bits).ravel(), np.float32(OWN_WEIGHT))
+        return np.log10(np.where(bits == 1, one, 1 - one))
+
+
+def text_scores(data: np.ndarray, bounds: np.ndarray, code: BitCode, trained: np.ndarray) -> np.ndarray:
+    """log10 probability of each text of a block."""
+    block, scores = Texts(data, bounds, code), np.zeros(len(bounds) - 1)
+    for texts in block.groups():
+        sizes = np.diff(bounds)[texts] + 1
+        mixer, a = Mixer(trained, len(texts), int(sizes.sum())), 0
+        while a < sizes[0]:
+            b = a + min(max(a // 16, LEAST_STEP), MOST_STEP)
+            left = texts[: np.searchsorted(-sizes, -a)]
+            text, bits, hashes = block.bits(left, a, b)
+            scores[left] += np.bincount(text, mixer.read(text, bits, hashes), len(left))
+            a = b
+    return scores
+
+
+def _learned(texts: DataFrame) -> tuple[BitCode, np.ndarray]:
+    """The bit code and the counts under every context, from all training texts."""
 
     def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(257, np.int64)
+        counts = np.zeros(END + 1, np.int64)
         for batch in batches:
-            counts[:256] += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8), minlength=256)
-            counts[END] += len(batch)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(257)), pa.array(counts)], names=["symbol", "count"])
+            for _, data, bounds in text_blocks(batch.column(0)):
+                counts[:END] += np.bincount(data, minlength=END)
+                counts[END] += len(bounds) - 1
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(END + 1)), pa.array(counts)], names=["symbol", "count"])
 
-    counts = np.zeros(257, np.int64)
-    for r in training.mapInArrow(letters, "symbol long, count long").groupBy("symbol").agg(F.sum("count")).collect():
+    counts = np.zeros(END + 1, np.int64)
+    for r in texts.mapInArrow(letters, "symbol long, count long").groupBy("symbol").agg(F.sum("count")).collect():
         counts[r[0]] = r[1]
     code = BitCode.of(counts)
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, ORDERS << SLOT_BITS), np.int64)
+        seen = np.zeros(2 * CONTEXTS << SLOT_BITS, np.uint32)
         for batch in batches:
-            for at in range(0, len(batch), 5_000):
-                _, bits, slots = _spelled(batch.column(0).slice(at, 5_000), code)
-                for bit in (0, 1):
-                    seen[bit] += np.bincount(slots[:, bits == bit].ravel(), minlength=seen.shape[1])
-        some = np.flatnonzero(seen.any(axis=0))
-        for at in range(0, len(some), 200_000):
-            part = some[at : at + 200_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), *(pa.array(x[part]) for x in seen)], names=["slot", "zeros", "ones"])
-
-    table = training.mapInArrow(contexts, "slot long, zeros long, ones long").groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
-    found = table.select("slot", F.col("zeros").cast("float"), F.col("ones").cast("float")).toArrow()
-    zeros, ones = np.zeros((2, ORDERS << SLOT_BITS), np.float32)
-    slot = np.asarray(found["slot"])
-    zeros[slot], ones[slot] = np.asarray(found["zeros"]), np.asarray(found["ones"])
-    shared = words.sparkSession.sparkContext.broadcast((zeros, ones))
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, seen = Mixer(*shared.value), 0
+            for _, data, bounds in text_blocks(batch.column(0)):
+                block = Texts(data, bounds, code)
+                for group in block.groups():
+                    for a in range(0, int(np.diff(bounds)[group[0]]) + 1, GROUP_BYTES):
+                        _, bits, hashes = block.bits(group, a, a + GROUP_BYTES)
+                        np.add.at(seen, (_slots(hashes, SLOT_BITS) * 2 + bits).ravel(), np.uint32(1))
+        parts = seen.reshape(-1, 2 * PART_SLOTS)
+        some = np.flatnonzero(parts.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array([parts[i].tobytes() for i in some], pa.binary())], names=["part", "counts"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = np.zeros(2 * PART_SLOTS)
+        for counts in parts["counts"]:
+            total += np.frombuffer(counts.as_buffer(), np.uint32)
+        pairs = total.reshape(-1, 2)
+        pairs *= np.minimum(1, TRAINED_LIMIT / np.maximum(pairs.sum(axis=1, keepdims=True), 1))
+        return pa.table({"part": parts["part"][:1], "counts": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+    schema = "part int, counts binary"
+    trained = np.zeros((CONTEXTS << SLOT_BITS) // PART_SLOTS * PART_SLOTS, np.complex64).reshape(-1, PART_SLOTS)
+    for part, counts in texts.mapInArrow(contexts, schema).groupBy("part").applyInArrow(add, schema).toLocalIterator():
+        trained[part] = np.frombuffer(counts, np.complex64)
+    return code, trained.ravel()
+
+
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """(hash, count in training texts) of every distinct word of rows of (text, train)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), UPDATE_WORDS):
-                _, bits, slots = _spelled(batch.column(0).slice(at, UPDATE_WORDS), code)
-                mixer.learn(slots, bits)
-            seen += len(batch)
-        if seen:
-            state = np.concatenate([mixer.weights.ravel() * seen, mixer.table.ravel()])
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(state) + 1)), pa.array(np.append(state, float(seen)))], names=["place", "value"])
-
-    state = dict(training.mapInArrow(weigh, "place long, value double").groupBy("place").agg(F.sum("value")).collect())
-    mixer = Mixer(zeros, ones)
-    if state:
-        values = np.array([state[i] for i in range(len(state))])
-        mixer.weights = (values[: mixer.weights.size] / values[-1]).reshape(mixer.weights.shape)
-        mixer.table = values[mixer.weights.size : -1].reshape(mixer.table.shape)
-    return code, mixer
-
-
-def _frequent(scored: DataFrame) -> tuple[pa.Table, int]:
+            train = np.asarray(batch.column(1).cast(pa.int8()))
+            for first, data, bounds in text_blocks(batch.column(0)):
+                text, hashes, _, _ = word_hashes(data, bounds)
+                keys, counts = np.unique(hashes[train[first + text] == 1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["hash", "count"])
+
+    return docs.select("text", "train").mapInArrow(count, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
+
+
+def _frequent(counted: DataFrame) -> tuple[pa.Table, int]:
     """The words with the highest counts, as many whole counts as fit, and their least count."""
-    ranks = scored.groupBy(F.least("count", F.lit(100_000)).alias("count")).agg(F.count("*").alias("words")).orderBy(F.desc("count")).collect()
+    ranks = counted.groupBy(F.least("count", F.lit(100_000)).alias("count")).agg(F.count("*").alias("words")).orderBy(F.desc("count")).collect()
     words, least = 0, 100_001
     for rank in ranks:
         words += rank["words"]
         if words > FREQUENT_WORDS:
             break
         least = rank["count"]
-    return scored.filter(F.col("count") >= least).toArrow(), least
+    return counted.filter(F.col("count") >= least).toArrow(), least
 
 
-def score_texts(docs: DataFrame, train: Column, text_column: str = "text", group_column: str | None = None) -> DataFrame:
+def score_texts(docs: DataFrame, train: Column, text_column: str = "text") -> DataFrame:
     """``docs`` without the text, with n_tokens, n_known, train_tokens, base_score, score and bits_per_byte.
 
     Tokens are a text's words, A-Z as a-z, and one end; a null or empty text is its end alone. Rows where ``train`` is
     true are learned from, all are scored. Scores are log10 probabilities: ``base_score`` of a word count model with
-    0.1 added to each count, ``score`` of the model above. ``group_column`` says which training texts belong together
-    and is not looked at when a text is scored. Repeated rows count as often as they occur.
+    0.1 added to each count, ``score`` of the model above. Repeated rows count as often as they occur.
     """
-    group = F.coalesce(F.col(group_column).cast("string"), F.lit("")) if group_column else F.lit("")
-    marked = docs.select(F.col(text_column).cast("string").alias("text"), F.when(train, group).alias("name"))
-    sizes = marked.filter("name is not null").groupBy("name").count().orderBy(F.desc("count"), "name").collect()
-    names = [r["name"] for r in sizes[:MAX_GROUPS]] or [""]
-    place = F.array_position(F.array(*map(F.lit, names)), F.col("name")) - 1
-    marked = marked.withColumn("group", F.when(place < 0, len(names) - 1).otherwise(place))
-    ends = np.zeros(len(names), np.int64)
-    for i, r in enumerate(sizes):
-        ends[min(i, len(names) - 1)] += r["count"]
-
-    words = materialize(_word_counts(marked, len(names)), "words")
-    seen = ["count", *(f"count{i}" for i in range(len(names)))]
-    sums = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in seen), *(F.count(F.when(F.col(c) > 0, 1)) for c in seen)).first()
-    ends_of = np.array([ends.sum(), *ends])
-    total, distinct = np.array(sums[: len(seen)]) + ends_of, np.array(sums[len(seen) :]) + (ends_of > 0)
-    code, mixer = _learned(words)
-    context = words.sparkSession.sparkContext
-    shared, weights, table = context.broadcast((mixer.zeros, mixer.ones)), mixer.weights, mixer.table
-
-    def base(counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 0.1) / (total[0] + 0.1 * (distinct[0] + 1)))
-
-    def value(counts: np.ndarray, spelling: np.ndarray) -> np.ndarray:
-        """log10 probability of words (rows) in each group, by their counts in all and in each group."""
-        share = np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)
-        left = np.where(total > 0, np.minimum(DISCOUNT * distinct / np.maximum(total, 1), 1), 1)
-        with np.errstate(divide="ignore"):  # a very long word's chance is too small for a float, its logarithm isn't
-            share, left = np.log(share), np.log(left)
-        anywhere = np.logaddexp(share[:, :1], left[0] + spelling[:, None] * math.log(10))
-        return np.logaddexp(share[:, 1:], left[1:] + anywhere) / math.log(10)
-
-    scores = [f"score{i}" for i in range(len(names))]
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Mixer(*shared.value)
-        model.weights, model.table = weights, table
-        for batch in batches:
-            for at in range(0, len(batch), 5_000):
-                part = batch.slice(at, 5_000)
-                word, bits, slots = _spelled(part.column(1), code)
-                one = model.predict(slots)[0]
-                spelling = np.bincount(word, np.log10(np.where(bits == 1, one, 1 - one)), len(part))
-                counts = np.stack([np.asarray(c) for c in part.columns[2:]], axis=1)
-                values = value(counts, spelling).T.copy()
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(base(counts[:, 0])), *map(pa.array, values)], names=["hash", "count", "base", *scores])
-
-    scored = materialize(words.select("hash", "word", *seen).mapInArrow(spell, "hash long, count long, base double, " + ", ".join(f"{c} double" for c in scores)), "word_scores")
-    frequent, least = _frequent(scored)
+    marked = docs.select(F.col(text_column).cast("string").alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
+    training = marked.filter("train").select("text")
+    words = materialize(_word_counts(marked), "words")
+    ends = training.count()
+    known, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    total, distinct = known + ends, distinct + (ends > 0)
+    code, trained = _learned(training)
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(trained)
+    frequent, least = _frequent(words)
     keys = np.asarray(frequent["hash"]).view(np.uint64)
     order = np.argsort(keys)
-    known_counts = np.asarray(frequent["count"])[order]
-    lists = context.broadcast((keys[order], known_counts, np.stack([np.asarray(frequent[c])[order] for c in ("base", *scores)])))
-    last = np.append(base(ends_of[:1]), value(ends_of[None, :], np.array([-6.0]))[0])
+    lists = context.broadcast((keys[order], np.asarray(frequent["count"])[order]))
+    room = total + 0.1 * (distinct + 1)
 
     kept = [c for c in docs.columns if c != text_column]
-    parts = ["base", *scores]
     schema = docs.select(F.struct(*kept).alias("of"), *(F.lit(0).cast("long").alias(c) for c in ("row", "n_tokens", "known", "n_bytes")),
-                         *(F.lit(0.0).alias(c) for c in parts), F.array().cast("array<long>").alias("rare")).schema
+                         *(F.lit(0.0).alias(c) for c in ("base", "score")), F.array().cast("array<long>").alias("rare")).schema
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts, values = lists.value
+        (common, counts), table = lists.value, shared.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for first, data, bounds in text_blocks(batch.column(1)):
                 text, hashes, _, _ = word_hashes(data, bounds)
                 n = len(bounds) - 1
-                at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-                hit = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
+                at = np.minimum(np.searchsorted(common, hashes), max(len(common) - 1, 0))
+                hit = common[at] == hashes if len(common) else np.zeros(len(hashes), bool)
                 at, of = at[hit], text[hit]
                 rare = pa.array(hashes[~hit].view(np.int64))
                 rest = pa.ListArray.from_arrays(pa.array(np.searchsorted(text[~hit], np.arange(n + 1)).astype(np.int32)), rare)
-                columns = [row + np.arange(n), np.bincount(text, minlength=n) + 1, np.bincount(of, counts[at] > 0, n).astype(np.int64) + (ends_of[0] > 0), np.diff(bounds)]
-                columns += [np.bincount(of, v[at], n) + end for v, end in zip(values, last)]
+                # Words not looked up here count as unseen until they are joined.
+                base = np.bincount(of, np.log10((counts[at] + 0.1) / 0.1), n) + math.log10((ends + 0.1) / room) + np.bincount(text, minlength=n) * math.log10(0.1 / room)
+                columns = [row + np.arange(n), np.bincount(text, minlength=n) + 1, np.bincount(of, minlength=n) + (ends > 0), np.diff(bounds), base, text_scores(data, bounds, code, table)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, n), *map(pa.array, columns), rest], names=schema.names)
                 row += n
 
     partly = materialize(docs.select(F.struct(*kept).alias("of"), F.col(text_column).cast("string")).mapInArrow(look_up, schema), "partly_scored")
-    others = scored.filter(F.col("count") < least).withColumn("known", (F.col("count") > 0).cast("long"))
-    rest = partly.select("row", F.explode("rare").alias("hash")).join(others, "hash").groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in ("known", *parts)))
-    whole = partly.join(rest, "row", "left").withColumns({c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0)) for c in ("known", *parts)})
-    # log10 of the mean over the groups, by their sizes, kept from running out of range.
-    shares = np.log10(np.maximum(ends, 0.5) / max(ends.sum(), 1))
-    under = [F.col(c) + F.lit(float(x)) for c, x in zip(scores, shares)]
-    best = F.greatest(*under, F.lit(-1e300))
-    score = best + F.log10(sum((F.pow(F.lit(10.0), u - best) for u in under), F.lit(0.0)))
+    others = words.filter(F.col("count") < least).select("hash", F.log10((F.col("count") + 0.1) / 0.1).alias("more"))
+    rest = partly.select("row", F.explode("rare").alias("hash")).join(others, "hash").groupBy("row").agg(F.count("*").alias("more_known"), F.sum("more").alias("more_base"))
+    whole = partly.join(rest, "row", "left")
     return whole.select(
-        "of.*", "n_tokens", F.col("known").alias("n_known"), F.lit(int(total[0])).cast("long").alias("train_tokens"), F.col("base").alias("base_score"),
-        score.alias("score"), (-score * math.log2(10) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"))
+        "of.*", "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), "score",
+        (-F.col("score") * math.log2(10) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"))
 
 
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's log probability, from a model that has not seen one document in ten."""
-    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang")
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
-    return score_texts(docs.withColumn("held_out", held_out), ~held_out, group_column="lang").drop("lang")
+    return score_texts(docs.withColumn("held_out", held_out), ~held_out)
