@@ -137,6 +137,13 @@ def test_repeated_passages_stay_once(spark, odd):
     assert remove_repeated_passages(odd).count() == 10 and remove_repeated_passages(odd.limit(0)).count() == 0
 
 
+def test_each_form_of_a_passage_stays_once(spark):
+    passage = " ".join(f"word{i}" for i in range(40))
+    texts = [passage.title(), passage, passage, passage.replace(" ", "  "), passage]
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
+    assert found == {0: texts[0], 1: passage, 2: "", 3: texts[3], 4: ""}
+
+
 def test_lexicon_finds_misspellings_and_endings():
     lexicon = Lexicon([("blockhead", False), ("dunder", True), ("oaf", False)])
     assert dict(lexicon.match("blockhed")) == {0: 1} and dict(lexicon.match("blockhead")) == {0: 0}

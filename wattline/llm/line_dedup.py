@@ -94,8 +94,9 @@ def remove_repeated_passages(
     chunks = materialize(_read_chunks(keyed, with_text=True).join(repeated, "hash"), "chunks")
 
     place = F.struct("_doc", "line")
-    first = chunks.groupBy("hash").agg(F.min(F.struct("_doc", "line", "chunk")).alias("first"))
-    later = chunks.join(first, "hash").filter((F.col("chunk") == F.col("first.chunk")) & (place != F.struct("first._doc", "first.line")))
+    # Equal hashes may differ in case or white space; each form has a first place of its own.
+    first = chunks.groupBy("hash", "chunk").agg(F.min(place).alias("first"))
+    later = chunks.join(first, ["hash", "chunk"]).filter(place != F.col("first"))
     later = later.select(F.col("_doc.key").alias("_key"), "line", "lines", "words").distinct()
     inside = W.partitionBy("_key").orderBy("line")
     later = later.withColumn("run", F.col("line") + F.col("lines") - F.sum("lines").over(inside))
