@@ -144,6 +144,13 @@ def test_each_form_of_a_passage_stays_once(spark):
     assert found == {0: texts[0], 1: passage, 2: "", 3: texts[3], 4: ""}
 
 
+def test_blank_lines_do_not_end_a_passage(spark):
+    passage = "\n\n".join(" ".join(f"p{line}{i}" for i in range(12)) for line in range(5))
+    docs = spark.createDataFrame([(1, f"own first\n\n{passage}\n\nend"), (2, f"other start\n\n{passage}\n\nother end")], "doc_id int, text string")
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_passages(docs).collect()}
+    assert found == {1: f"own first\n\n{passage}\n\nend", 2: "other start\n\n\nother end"}
+
+
 def test_lexicon_finds_misspellings_and_endings():
     lexicon = Lexicon([("blockhead", False), ("dunder", True), ("oaf", False)])
     assert dict(lexicon.match("blockhed")) == {0: 1} and dict(lexicon.match("blockhead")) == {0: 0}

@@ -26,11 +26,14 @@ BORDER_BITS = 1
 # Neighbouring repeated chunks go when they hold at least so many words together.
 PASSAGE_WORDS = 30
 REPEATED_LIMIT = 1_000_000
-CHUNK = "line int, lines int, words int, hash long"
+CHUNK = "line int, lines int, word int, words int, hash long"
 
 
 def _chunks(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(text, first line, lines, words, hash, start, end) of each chunk of a block of texts."""
+    """(text, first line, lines, first word, words, hash, start, end) of each chunk of a block of texts.
+
+    Lines without words belong to no chunk, or lie within one; they end none.
+    """
     size = len(data)
     breaks = np.flatnonzero(data == 10)
     start = np.unique(np.concatenate((bounds[:-1][np.diff(bounds) > 0], breaks + 1)))
@@ -38,24 +41,28 @@ def _chunks(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     text = np.searchsorted(bounds, start, "right") - 1
     _, hashes, at, _ = word_hashes(data, bounds)
     word = np.searchsorted(at, np.append(start, size))
-    words = np.diff(word)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(chain(hashes, 1) * (np.arange(len(hashes), dtype=np.uint64) * 2 + 1), dtype=np.uint64)))
     plain = np.concatenate((np.zeros(1, np.uint64), np.cumsum(chain(hashes, 1), dtype=np.uint64)))
     # Sum of (2 * place in the line + 1) * hash, freed of where the line stands.
     line = (sums[word[1:]] - sums[word[:-1]]) - np.uint64(2) * word[:-1].astype(np.uint64) * (plain[word[1:]] - plain[word[:-1]])
-    line = chain(line, 1)
+    some = np.flatnonzero(np.diff(word))
+    number = (np.arange(len(start)) - np.searchsorted(text, text))[some]
+    line, words, text, start, end = chain(line[some], 1), np.diff(word)[some], text[some], start[some], np.append(start, size)[some + 1]
+    word = word[some] - np.searchsorted(at, bounds)[text]
     rolling = np.concatenate((line[: ROLLING_LINES - 1], chain(line, ROLLING_LINES)))
     ends = (words >= LONG_LINE_WORDS) | (rolling & np.uint64((1 << BORDER_BITS) - 1) == 0)
     ends[:-1] |= (words[1:] >= LONG_LINE_WORDS) | (text[1:] != text[:-1])
     ends[-1:] = True
     last = np.flatnonzero(ends)
     first = np.concatenate(([0], last[:-1] + 1)).astype(np.int64)[: len(last)]
-    lead = np.searchsorted(text, text[first])
-    count = last - first + 1
     total = np.add.reduceat(words, first) if len(first) else words
-    order = (np.arange(len(line)) - np.repeat(first, count)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+    order = (np.arange(len(line)) - np.repeat(first, last - first + 1)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
     key = chain(np.add.reduceat(line * order, first), 1) if len(first) else line
-    return text[first], first - lead, count, total, key, start[first], np.append(start, size)[last + 1]
+    return text[first], number[first], number[last] - number[first] + 1, word[first], total, key, start[first], end[last]
+
+
+def _without_blank_lines(chunk: bytes) -> bytes:
+    return b"\n".join(x for x in chunk.split(b"\n") if x.strip())
 
 
 def _read_chunks(docs: DataFrame, with_text: bool) -> DataFrame:
@@ -64,14 +71,12 @@ def _read_chunks(docs: DataFrame, with_text: bool) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, bounds in text_blocks(batch.column(1)):
-                text, line, lines, words, key, start, end = _chunks(data, bounds)
-                some = np.flatnonzero(words > 0)
-                columns = [batch.column(0).take(pa.array(first + text[some])), *(
-                    pa.array(x[some].astype(np.int32)) for x in (line, lines, words)), pa.array(key[some].view(np.int64))]
+                text, *numbers, key, start, end = _chunks(data, bounds)
+                columns = [batch.column(0).take(pa.array(first + text)), *(pa.array(x.astype(np.int32)) for x in numbers), pa.array(key.view(np.int64))]
                 if with_text:
                     whole = data.tobytes()
-                    columns.append(pa.array([whole[a:b].rstrip(b"\n") for a, b in zip(start[some], end[some])], pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, names=["_doc", "line", "lines", "words", "hash", *["chunk"] * with_text])
+                    columns.append(pa.array([_without_blank_lines(whole[a:b]) for a, b in zip(start.tolist(), end.tolist())], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names=["_doc", "line", "lines", "word", "words", "hash", *["chunk"] * with_text])
 
     return docs.select("_doc", "text").mapInArrow(read, f"_doc struct<late:boolean,id:{docs.schema['_doc'].dataType['id'].dataType.simpleString()},key:bigint>, {CHUNK}" + ", chunk binary" * with_text)
 
@@ -97,12 +102,15 @@ def remove_repeated_passages(
     # Equal hashes may differ in case or white space; each form has a first place of its own.
     first = chunks.groupBy("hash", "chunk").agg(F.min(place).alias("first"))
     later = chunks.join(first, ["hash", "chunk"]).filter(place != F.col("first"))
-    later = later.select(F.col("_doc.key").alias("_key"), "line", "lines", "words").distinct()
-    inside = W.partitionBy("_key").orderBy("line")
-    later = later.withColumn("run", F.col("line") + F.col("lines") - F.sum("lines").over(inside))
-    later = later.withColumn("together", F.sum("words").over(W.partitionBy("_key", "run"))).filter(F.col("together") >= passage_words)
-    lines = F.flatten(F.collect_list(F.expr("sequence(line, line + lines - 1)")))
-    gone = materialize(later.groupBy("_key").agg(lines.alias("_gone")), "passages")
+    later = later.select(F.col("_doc.key").alias("_key"), "line", "lines", "word", "words").distinct()
+    # A run goes on while no word lies between its chunks; blank lines hold none.
+    inside = W.partitionBy("_key").orderBy("word", "words")
+    before = F.max(F.col("word") + F.col("words")).over(inside.rowsBetween(W.unboundedPreceding, -1))
+    later = later.withColumn("begins", F.when(F.col("word") <= before, 0).otherwise(1)).withColumn("run", F.sum("begins").over(inside.rowsBetween(W.unboundedPreceding, 0)))
+    runs = later.groupBy("_key", "run").agg(
+        F.min("line").alias("line"), F.max(F.col("line") + F.col("lines") - 1).alias("last"), (F.max(F.col("word") + F.col("words")) - F.min("word")).alias("together"))
+    lines = F.flatten(F.collect_list(F.sequence("line", "last")))
+    gone = materialize(runs.filter(F.col("together") >= passage_words).groupBy("_key").agg(lines.alias("_gone")), "passages")
     gone, few = small_side(gone, REPEATED_LIMIT)
     joined = docs.withColumn("_key", key).join(gone if few else gone.hint("shuffle_hash"), "_key", "left")
     left = F.expr(f"array_join(filter(split(`{text_column}`, '\\n'), (x, i) -> not array_contains(_gone, i)), '\\n')")
