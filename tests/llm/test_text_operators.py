@@ -151,6 +151,20 @@ def test_blank_lines_do_not_end_a_passage(spark):
     assert found == {1: f"own first\n\n{passage}\n\nend", 2: "other start\n\n\nother end"}
 
 
+def test_passages_of_short_lines_go_whole_wherever_they_stand(spark):
+    def lines(name, n):
+        return [" ".join(f"{name}{line}x{i}" for i in range(7)) for line in range(n)]
+
+    rows, left = [], {}
+    for case in range(40):
+        for copy in range(2):
+            before, shared, after = lines(f"a{case}c{copy}", 3), lines(f"s{case}", 8), lines(f"z{case}c{copy}", 3)
+            rows.append((2 * case + copy, "\n".join(before + shared + after)))
+            left[2 * case + copy] = "\n".join(before + shared * (copy == 0) + after)
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == left
+
+
 def test_lexicon_finds_misspellings_and_endings():
     lexicon = Lexicon([("blockhead", False), ("dunder", True), ("oaf", False)])
     assert dict(lexicon.match("blockhed")) == {0: 1} and dict(lexicon.match("blockhead")) == {0: 0}

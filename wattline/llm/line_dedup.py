@@ -1,7 +1,8 @@
 """Remove passages of lines that other documents hold as well, in content-defined chunks.
 
 A hash rolling over the last line hashes decides where a chunk ends, so the same lines are cut alike wherever they
-stand. A line of eight words or more ends its chunk in any case: a repeated passage then always holds whole chunks.
+stand. A line of eight words or more is a chunk of its own. Among shorter lines a passage's outer chunks may reach beyond it;
+so every two neighbouring lines, one of them short, are compared as well, which carries a passage line by line to its ends.
 Chunks with equal hashes are compared byte by byte before one of them goes.
 """
 
@@ -30,7 +31,7 @@ CHUNK = "line int, lines int, word int, words int, hash long"
 
 
 def _chunks(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(text, first line, lines, first word, words, hash, start, end) of each chunk of a block of texts.
+    """(text, first line, lines, first word, words, hash, start, end) of each chunk and pair of lines of a block of texts.
 
     Lines without words belong to no chunk, or lie within one; they end none.
     """
@@ -50,6 +51,8 @@ def _chunks(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     line, words, text, start, end = chain(line[some], 1), np.diff(word)[some], text[some], start[some], np.append(start, size)[some + 1]
     word = word[some] - np.searchsorted(at, bounds)[text]
     rolling = np.concatenate((line[: ROLLING_LINES - 1], chain(line, ROLLING_LINES)))
+    begins = np.flatnonzero(np.diff(text, prepend=-1))
+    rolling[begins] = line[begins]
     ends = (words >= LONG_LINE_WORDS) | (rolling & np.uint64((1 << BORDER_BITS) - 1) == 0)
     ends[:-1] |= (words[1:] >= LONG_LINE_WORDS) | (text[1:] != text[:-1])
     ends[-1:] = True
@@ -58,6 +61,10 @@ def _chunks(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     total = np.add.reduceat(words, first) if len(first) else words
     order = (np.arange(len(line)) - np.repeat(first, last - first + 1)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
     key = chain(np.add.reduceat(line * order, first), 1) if len(first) else line
+    pair = np.flatnonzero((text[1:] == text[:-1]) & (np.minimum(words[1:], words[:-1]) < LONG_LINE_WORDS))
+    key = np.concatenate((key, chain(line, 2)[pair]))
+    total = np.concatenate((total, words[pair] + words[pair + 1]))
+    first, last = np.concatenate((first, pair)), np.concatenate((last, pair + 1))
     return text[first], number[first], number[last] - number[first] + 1, word[first], total, key, start[first], end[last]
 
 
