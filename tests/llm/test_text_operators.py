@@ -103,6 +103,17 @@ def test_packing_round_trip(spark, odd):
         assert own["offset"].tolist() == [0, *own["length"].cumsum()[:-1]] and own["length"].sum() <= 1024
 
 
+def test_end_of_text_is_one_token(spark):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["One text.<|endoftext|>Another <|endoftext|>", "<|endoftext|><|endoftext|>", "<|endoftext |> isn't one", "It's  5 o'clock\n\n — déjà vu"]
+    pieces = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), TOKENIZER).collect()
+    found = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in pieces}
+    assert found == {i: whole.encode(t, add_special_tokens=False).ids + [0] for i, t in enumerate(texts)}
+    assert found[1] == [50256, 50256, 0]
+
+
 def test_shards_are_even_and_numbered_without_gaps(spark):
     from pyspark.sql import functions as F
 

@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 1024
 # How the byte-level encoding splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Text that is one token by itself, with its id.
+SPECIAL = {"<|endoftext|>": 50256}
 PACKED = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 @lru_cache(maxsize=1)
 def encoding(path: str) -> tiktoken.Encoding:
-    """The byte-pair encoding of a rank file, read once a Python worker; it has no special tokens."""
+    """The byte-pair encoding of a rank file, read once a Python worker."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 class Windows:
@@ -112,7 +114,7 @@ def pack_documents(
                     (id_column, batch.schema.field(0).type), *((n, pa.int64()) for n in ("start", "length", "doc_tokens", "sequence_id", "offset")),
                     ("ids", pa.binary())])
                 for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
-                    ids = words.encode_to_numpy(text or "", disallowed_special=()).astype("<u4")
+                    ids = words.encode_to_numpy(text or "", allowed_special="all").astype("<u4")
                     yield from windows.add(doc, ids.tobytes() + end)
             yield from windows.finish()
 
