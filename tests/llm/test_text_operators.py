@@ -225,6 +225,15 @@ def test_main_text_without_the_rest(spark):
     assert [r["text"] for r in found if r["page_id"] > 1] == ["", ""]
 
 
+def test_drawings_and_formulas_leave_the_text_around_them(spark):
+    page = ("<body><article><h1>About circles</h1><p>Before the drawing <svg class='icon' width=\"9\"/>stands this sentence, and after it more.</p>"
+            "<p>The area is <math><semantics><mrow><mi>A</mi><mo>=</mo><mn>3</mn></mrow><annotation>A=3</annotation></semantics></math> here, as one can see, <math/>and so on.</p>"
+            "<p>A last part <svg viewBox=0/><text>hidden</text></svg>ends the article about circles.</p></article></body>")
+    found = extract_text(spark.createDataFrame([(1, page)], "page_id long, html string")).first()["text"]
+    assert found == ("About circles\n\nBefore the drawing stands this sentence, and after it more.\n\nThe area is A=3 here, as one can see, and so on."
+                     "\n\nA last part ends the article about circles.")
+
+
 def test_transcript_roles_with_and_without_markers(spark):
     # Made-up chat turns.
     model = RoleModel(np.log([0.2, 0.7, 0.1]), np.log([[0.01, 0.98, 0.01], [0.01, 0.04, 0.95], [0.01, 0.95, 0.04]]), np.array([0.3, 0.2, 0.5]), np.log(np.full((3, 6), 1 / 6)))

@@ -20,10 +20,15 @@ TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>", re.DOTALL)
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 # Their content is no text; forms' own text areas and menus count as such.
-RAW = frozenset({"script", "style", "noscript", "template", "textarea", "select", "svg", "iframe", "object", "math"})
+RAW = frozenset({"script", "style", "noscript", "template", "textarea", "select", "svg", "iframe", "object", "annotation", "annotation-xml"})
+# An element without content if its tag ends in a slash that isn't part of an unquoted value; other names ignore the slash.
+FOREIGN = frozenset({"svg", "annotation", "annotation-xml"})
+SELF_CLOSED = re.compile(r"(?:^|[\s\"']|(?:^|\s)[^\s=\"']+)/\Z")
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike"
-    " strong sub sup time tt u var wbr".split())
+    " strong sub sup time tt u var wbr"
+    " math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace"
+    " msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSED_BY_BLOCK = frozenset({"p", "h1", "h2", "h3", "h4", "h5", "h6"})
 SIBLINGS = {"li": "li", "dd": "dt dd", "dt": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
@@ -87,6 +92,8 @@ def read_blocks(page: str) -> list[Block]:
         at = tag.end()
         name = (tag[2] or tag[5] or "").lower()
         closing = bool(tag[1] or tag[4])
+        if name in FOREIGN and SELF_CLOSED.search(tag[3] or tag[6] or ""):
+            continue
         if name in RAW and not closing:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
