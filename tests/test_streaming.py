@@ -42,11 +42,11 @@ def test_landing_replayed_batch_changes_nothing(spark, root):
     base = tempfile.mkdtemp(prefix="land-", dir="/tmp")
     batch = spark.read.parquet(os.path.join(root, "readings.parquet")).limit(5000)
     from wattline.operators.hourly import dedupe_first_reading
-    from wattline.streaming.keyed_store import merge_batch
+    from wattline.streaming.keyed_store import merge_batch, open_store
 
-    merge_batch(spark, batch, f"{base}/store", f"{base}/s1", dedupe_first_reading, jobs.READING_COLUMNS)
+    merge_batch(open_store(spark, f"{base}/store"), batch, dedupe_first_reading, jobs.READING_COLUMNS)
     once = jobs.read_store(spark, f"{base}/store", jobs.READING_COLUMNS).toPandas()
-    merge_batch(spark, batch, f"{base}/store", f"{base}/s2", dedupe_first_reading, jobs.READING_COLUMNS)
+    merge_batch(open_store(spark, f"{base}/store"), batch, dedupe_first_reading, jobs.READING_COLUMNS)
     twice = jobs.read_store(spark, f"{base}/store", jobs.READING_COLUMNS).toPandas()
     assert len(once) == len(twice)
     key = ["series_id", "ts"]
@@ -123,26 +123,34 @@ def test_stream_refresh_over_several_arrivals(spark, root):
     assert got.count() > stored.count()
 
 
-def test_replay_finishes_a_staged_merge_that_was_interrupted(spark, root, tmp_path):
+def test_a_merge_stopped_before_it_is_published_changes_nothing_and_can_run_again(spark, root, tmp_path, monkeypatch):
     from wattline.streaming import keyed_store as ks
 
     first, second = _feed_parts(spark, root, parts=2)
-    store, staging = str(tmp_path / "store"), str(tmp_path / "staging")
-    merge = lambda batch, at: ks.merge_batch(spark, batch, store, at, dedupe_first_reading, jobs.READING_COLUMNS)
-    merge(first, str(tmp_path / "s0"))
-    # As after a stop: the merged rows are staged and the live partitions they replace are gone.
-    merged = ks.with_partitions(dedupe_first_reading(first.unionByName(second).select(*jobs.READING_COLUMNS)), 4)
-    ks._write(merged, staging, dynamic=False)
-    lost = ks.with_partitions(first.limit(0).select(*jobs.READING_COLUMNS), 4)
-    ks._write(lost, store, dynamic=False)
-    merge(second, staging)
-    assert _same(ks.read_store(spark, store, jobs.READING_COLUMNS), dedupe_first_reading(first.unionByName(second).select(*jobs.READING_COLUMNS)))
-
-
-def test_an_unfinished_first_write_counts_as_no_store(spark, root, tmp_path):
-    from wattline.streaming import keyed_store as ks
-
-    (tmp_path / "store" / "_temporary").mkdir(parents=True)
-    batch = _feed_parts(spark, root, parts=2)[0]
-    ks.merge_batch(spark, batch, str(tmp_path / "store"), str(tmp_path / "s"), dedupe_first_reading, jobs.READING_COLUMNS)
-    assert ks.read_store(spark, str(tmp_path / "store"), jobs.READING_COLUMNS).count() > 0
+    store = str(tmp_path / "store")
+    merge = lambda batch: ks.merge_batch(ks.open_store(spark, store), batch, dedupe_first_reading, jobs.READING_COLUMNS)
+    wanted = [dedupe_first_reading(x).select(*jobs.READING_COLUMNS) for x in (first, first.unionByName(second))]
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ks.Ledger, "_write", lambda *_: (_ for _ in ()).throw(InterruptedError))
+        with pytest.raises(InterruptedError):
+            merge(first)
+    merge(first)
+    with monkeypatch.context() as stopped:
+        # The new partitions are written, but the run ends before it names them.
+        stopped.setattr(ks.Ledger, "_name", lambda *_: (_ for _ in ()).throw(InterruptedError))
+        with pytest.raises(InterruptedError):
+            merge(second)
+    assert _same(ks.read_store(spark, store, jobs.READING_COLUMNS), wanted[0])
+    merge(second)
+    assert _same(ks.read_store(spark, store, jobs.READING_COLUMNS), wanted[1])
+
+
+def test_a_new_checkpoint_on_an_old_store_loses_nothing(spark, root, tmp_path):
+    parts = _feed_parts(spark, root, parts=3)
+    store = str(tmp_path / "store")
+    for k, part in enumerate(parts):
+        part.coalesce(1).write.parquet(str(tmp_path / f"feed{k}" / "files"))
+        # Every stream counts its batches from 0.
+        jobs.land_readings(spark, str(tmp_path / f"feed{k}" / "*"), store, str(tmp_path / f"checkpoint{k}"))
+    want = cleaning.dedupe_first_reading(spark, root)
+    assert _same(jobs.read_store(spark, store, jobs.READING_COLUMNS), want.select(*jobs.READING_COLUMNS))

@@ -15,7 +15,7 @@ from wattline.functions.columns import hour_start, nan_to_null
 from wattline.operators import hourly
 from wattline.schemas import HISTORY, READINGS
 from wattline.session import ensure_utc, work_dir
-from wattline.streaming.keyed_store import merge_batch, read_store
+from wattline.streaming.keyed_store import ROWS, merge_batch, open_store, read_store
 from wattline.sources.tables import table_path
 
 READING_COLUMNS = [f.name for f in READINGS.fields]
@@ -46,13 +46,13 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 
 def land_readings(
     spark: SparkSession, source: str, store: str, checkpoint: str, max_files_per_trigger: int | None = None,
-    available_now: bool = True,
+    available_now: bool = True, buckets: int = 4, spread: int = 1,
 ):
     """Land the feed into a keyed raw store: one row per (series_id, ts), first delivered."""
+    rows = open_store(spark, store)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, store, f"{store}-staging/{batch_id}", hourly.dedupe_first_reading,
-                    READING_COLUMNS)
+        merge_batch(rows, batch, hourly.dedupe_first_reading, READING_COLUMNS, buckets, spread)
 
     stream = feed_stream(spark, source, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(each), checkpoint, available_now)
@@ -81,6 +81,7 @@ def hourly_means(
     Spark's state store keeps the running count, non-NULL count, sum and minute-0 flag of
     each hour; each batch upserts the hours it changed into a keyed store.
     """
+    hours = open_store(spark, store)
     stream = feed_stream(spark, source, max_files_per_trigger)
     value = nan_to_null("value")
     totals = stream.groupBy("series_id", hour_start("ts").alias("ts")).agg(
@@ -91,7 +92,7 @@ def hourly_means(
     ).withColumn("has_minute0", F.col("_m0") == 1).drop("_m0")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, store, f"{store}-staging/{batch_id}", _latest_totals, HOURLY_COLUMNS)
+        merge_batch(hours, batch, _latest_totals, HOURLY_COLUMNS)
 
     return _run(totals.writeStream.outputMode("update").foreachBatch(each), checkpoint, available_now)
 
@@ -133,22 +134,22 @@ def refresh_stream(
     """
     from wattline.plans.refresh import high_water_marks, refresh_cut, refresh_from_readings
     from wattline.sources.tables import scalar_instant
-    from wattline.streaming.keyed_store import with_partitions
+
+    store = open_store(spark, raw_store)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, raw_store, f"{raw_store}-staging/{batch_id}", _all_copies_once,
-                    READING_COLUMNS, buckets)
+        touched = merge_batch(store, batch, _all_copies_once, READING_COLUMNS, buckets)
         arrived = batch.select("series_id").distinct().persist()
         try:
             history = spark.read.schema(HISTORY).parquet(history_path)
             marks = high_water_marks(history).join(arrived, "series_id", "left_semi")
             unmarked = arrived.join(marks, "series_id", "left_anti").limit(1).count() > 0
-            in_buckets = [r[0] for r in with_partitions(arrived.withColumn("ts", F.current_timestamp()), buckets)
-                          .select("bucket").distinct().collect()]
-            raw = spark.read.parquet(raw_store).filter(F.col("bucket").isin(*in_buckets))
+            in_buckets = {p.split("/")[1] for p in touched}
+            parts = [p for p in store.parts(ROWS) if p.split("/")[1] in in_buckets]
             if not unmarked:
-                lower = scalar_instant(marks.select(refresh_cut(F.col("mark")).alias("ts")), how="min")
-                raw = raw.filter(F.col("day") >= F.to_date(lower))
+                first = marks.select(F.date_format(refresh_cut(F.col("mark")), "yyyy-MM-dd").alias("day")).agg(F.min("day")).first()[0]
+                parts = [p for p in parts if first is None or p.split("/")[0] >= f"day={first}"]
+            raw = store.read(ROWS, READINGS, parts)
             readings = raw.select(*READING_COLUMNS).join(arrived, "series_id", "left_semi")
             result = refresh_from_readings(history, readings, scalar_instant(readings, "received_at"), hold_back)
             result.inserted.select(*[f.name for f in HISTORY.fields]).write.mode("append").parquet(history_path)

@@ -1,11 +1,9 @@
-"""A keyed Parquet table that micro-batches merge into, rewriting only touched partitions.
+"""A keyed table that micro-batches merge into, rewriting only the partitions they touch.
 
-Rows are partitioned by UTC day of ``ts`` and a hash bucket of ``series_id``. Merging a
-batch reads only the partitions it touches (literal partition filters, so the scan is
-pruned), resolves each key among stored and new rows, stages the result, and replaces
-exactly those partitions. Resolving is deterministic, so replaying a batch after a
-failure rewrites the same content. A stop while partitions are being replaced leaves the
-complete staged copy, which the replayed batch puts in place before anything else.
+Rows are partitioned by UTC day of ``ts`` and a hash bucket of ``series_id``. Merging a batch reads the partitions it
+touches, resolves each key among stored and new rows and publishes the result as new folders of these partitions
+(:mod:`wattline.sources.ledger`). Resolving is deterministic and the live partitions are never overwritten, so a batch
+that was stopped at any point, or comes again under another checkpoint, merges to the same content.
 """
 
 from __future__ import annotations
@@ -15,9 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.sources.tables import remove_path
+from wattline.sources.ledger import Ledger
 
 PARTITIONS = ("day", "bucket")
+ROWS = "rows"
 
 
 def with_partitions(df: DataFrame, buckets: int) -> DataFrame:
@@ -26,62 +25,36 @@ def with_partitions(df: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def _finished(spark: SparkSession, path: str) -> bool:
-    """Whether a write to ``path`` has ended; an interrupted first write counts as none."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
-
-
-def _write(df: DataFrame, path: str, dynamic: bool, spread: int = 1) -> None:
-    """Cluster rows by partition so each partition is written as few files.
-
-    ``spread`` > 1 splits every partition over that many tasks by a hash of the key, so a
-    hot day (a large replay or backfill) is not written by a single task.
-    """
-    salt = F.pmod(F.xxhash64("series_id", "ts"), F.lit(spread))
-    writer = df.repartition(*PARTITIONS, salt).write.mode("overwrite").partitionBy(*PARTITIONS)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+def open_store(spark: SparkSession, path: str) -> Ledger:
+    return Ledger(spark, path, PARTITIONS)
 
 
 def merge_batch(
-    spark: SparkSession,
+    store: Ledger,
     batch: DataFrame,
-    path: str,
-    staging: str,
     resolve: Callable[[DataFrame], DataFrame],
     columns: list[str],
     buckets: int = 4,
-) -> None:
-    """Merge ``batch`` into the table at ``path``; ``resolve`` keeps one row per key.
+    spread: int = 1,
+) -> list[str]:
+    """Merge ``batch`` into the store; ``resolve`` keeps one row per key. Returns the partitions it touched.
 
-    ``staging`` belongs to this batch alone, so that its replay finds what it had staged.
+    A store keeps the number of ``buckets`` it was begun with. ``spread`` > 1 writes each partition in so many tasks, so
+    that a hot day (a large replay or backfill) is not one task's work.
     """
-    if _finished(spark, staging):
-        _write(spark.read.parquet(staging), path, dynamic=True)
-        return
-    if not _finished(spark, path):
-        _write(with_partitions(resolve(batch.select(*columns)), buckets), path, dynamic=False)
-        return
+    buckets = store.note() or buckets
     new = with_partitions(batch.select(*columns), buckets).persist()
     try:
-        touched = [tuple(r) for r in new.select(*PARTITIONS).distinct().collect()]
-        if not touched:
-            return
-        part = F.concat_ws("/", F.col("day").cast("string"), F.col("bucket").cast("string"))
-        wanted = part.isin(*[f"{d}/{b}" for d, b in touched])
-        stored = spark.read.parquet(path).filter(wanted).select(*columns)
-        merged = resolve(stored.unionByName(new.select(*columns)))
-        # The live partitions are read by this job, so the merged rows are staged first.
-        _write(with_partitions(merged, buckets), staging, dynamic=False)
-        _write(spark.read.parquet(staging), path, dynamic=True)
-        remove_path(spark, staging)
+        touched = store.touched(new)
+        if touched:
+            rows = new.select(*columns)
+            if store.has(ROWS):
+                rows = store.read(ROWS, rows.schema, touched).unionByName(rows)
+            store.publish("merge", {ROWS: with_partitions(resolve(rows), buckets)}, note=buckets, spread=spread)
+        return touched
     finally:
         new.unpersist()
 
 
-def read_store(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_store(spark: SparkSession, path: str, columns: list[str], parts: list[str] | None = None) -> DataFrame:
+    return open_store(spark, path).read(ROWS, parts=parts).select(*columns)
