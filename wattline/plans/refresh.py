@@ -72,10 +72,13 @@ def refresh_from_readings(
 ) -> Refresh:
     """The refresh of every series in ``readings`` against ``history``."""
     marks = high_water_marks(history)
+    lower = scalar_instant(marks.select(refresh_cut(F.col("mark")).alias("ts")), how="min")
+    if readings.select("series_id").join(marks, "series_id", "left_anti").isEmpty():
+        # Every series has a cut, so the scan can leave out what lies before the earliest.
+        readings = readings.filter(F.col("ts") >= lower)
     r = hourly.clean_values(readings.select("series_id", "ts", "value")).join(marks, "series_id", "left")
     window = (F.col("mark").isNull() | (F.col("ts") >= refresh_cut(F.col("mark")))) & (F.col("ts") <= now)
     offered = refresh_rows(r.filter(window).select("series_id", "ts", "value"), hold_back)
-    lower = scalar_instant(marks.select(refresh_cut(F.col("mark")).alias("ts")), how="min")
     return load_offered(history, offered, "feed", lower)
 
 

@@ -66,7 +66,7 @@ def land_readings_stream(spark: SparkSession, root: str, run: str | None = None)
     return read_store(spark, f"{base}/store", READING_COLUMNS)
 
 
-def _latest_totals(rows: DataFrame) -> DataFrame:
+def latest_totals(rows: DataFrame) -> DataFrame:
     """Per key the row of the latest batch (totals only grow, so it is the largest n)."""
     pick = F.max_by(F.struct(*[c for c in HOURLY_COLUMNS if c not in ("series_id", "ts")]), F.col("n"))
     return rows.groupBy("series_id", "ts").agg(pick.alias("_r")).select("series_id", "ts", "_r.*")
@@ -82,20 +82,24 @@ def hourly_means(
     each hour; each batch upserts the hours it changed into a keyed store.
     """
     hours = open_store(spark, store)
-    stream = feed_stream(spark, source, max_files_per_trigger)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(hours, batch, latest_totals, HOURLY_COLUMNS)
+
+    totals = hourly_totals(feed_stream(spark, source, max_files_per_trigger))
+    return _run(totals.writeStream.outputMode("update").foreachBatch(each), checkpoint, available_now)
+
+
+def hourly_totals(readings: DataFrame) -> DataFrame:
+    """Running totals of each series' hours, from which :func:`hourly_from_totals` makes their means."""
     value = nan_to_null("value")
-    totals = stream.groupBy("series_id", hour_start("ts").alias("ts")).agg(
+    return readings.groupBy("series_id", hour_start("ts").alias("ts")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count(value).alias("n_known"),
         F.sum(value).alias("total"),
         F.max((F.minute("ts") == 0).cast("int")).alias("_m0"),
     ).withColumn("has_minute0", F.col("_m0") == 1).drop("_m0")
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(hours, batch, _latest_totals, HOURLY_COLUMNS)
-
-    return _run(totals.writeStream.outputMode("update").foreachBatch(each), checkpoint, available_now)
-
 
 def hourly_from_totals(totals: DataFrame, min_count: int = 4) -> DataFrame:
     mean = F.col("total") / F.col("n_known")
