@@ -2,8 +2,8 @@
 
 Sets are put in size bands, each as wide as the similarity allows two partners' sizes to differ. Within a band, similar
 sets differ in at most k shingles. Cutting the shingle domain into k + 1 partitions leaves one in which they agree, so
-the hash of each partition's shingles is a signature and similar sets share at least one. Every shared signature is then
-checked against the shingles themselves.
+the hash of each partition's shingles is a signature and similar sets share at least one. Sets that share a signature are
+then compared by small bitmaps, which tell how much they can have in common at most, and what is left by the shingles.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -25,10 +26,8 @@ from wattline.session import small_side
 
 # Lists of candidates up to this many rows are sent to every task instead of moving the texts.
 CANDIDATE_LIMIT = 1_000_000
-# Larger groups of candidates are compared in parts of about this many sets, and so many shingles at a time. A bucket
-# of signatures holds about so many.
+# Larger groups of candidates are compared in parts of about this many sets, and so many shingles or bits at a time.
 PART_SETS = 500
-BUCKET_SIGNATURES = 1_000_000
 PART_SHINGLES = 4_096
 
 
@@ -71,50 +70,113 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         _band_signatures(shingles, sums, band + 1, next_largest, percent)]))
 
 
+def bitmap(shingles: np.ndarray) -> bytes:
+    """A bit for each shingle among a power of two of at least twice as many; half of it folded on the other is one half as large."""
+    size = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    held = np.zeros(size, bool)
+    held[(shingles & np.uint64(size - 1)).astype(np.int64)] = True
+    return np.packbits(held, bitorder="little").tobytes()
+
+
+def _unpacked(bitmaps: pa.Array, rows: np.ndarray, size: int) -> np.ndarray:
+    """The bitmaps of ``rows``, which are equally large, folded to ``size`` bytes."""
+    maps = np.frombuffer(b"".join(bitmaps.take(pa.array(rows)).to_pylist()), np.uint8).reshape(len(rows), -1)
+    while maps.shape[1] > size:
+        half = maps.shape[1] // 2
+        maps = maps[:, :half] | maps[:, half:]
+    return maps
+
+
+def _can_be_similar(both: np.ndarray, bits_a: np.ndarray, bits_b: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of ``a`` and ``b`` shingles can be similar enough, by the bits they have, together and each."""
+    most = np.minimum(both + np.minimum(a - bits_a, b - bits_b), np.minimum(a, b))
+    return 100 * most >= percent * (a + b - most)
+
+
 def _sets(docs: DataFrame, id_column: str, text_column: str, width: int, percent: int) -> DataFrame:
-    """(id, n_shingles, set: hash of the whole set, signatures)."""
+    """(id, n_shingles, set: hash of the whole set, signatures, bits: its bitmap)."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, found = [], [], []
+            sizes, keys, found, bits = [], [], [], []
             for s in shingle_sets(batch.column(1), width):
                 sizes.append(len(s))
                 keys.append(mix(np.array([mix(s).sum(dtype=np.uint64) + np.uint64(len(s))]))[0].astype(np.int64) if len(s) else None)
                 found.append(signatures(s, percent).view(np.int64) if len(s) else s.view(np.int64))
+                bits.append(bitmap(s))
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(ends, np.concatenate(found) if found else np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), lists],
-                names=["id", "n_shingles", "set", "signatures"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), lists, pa.array(bits, pa.binary())],
+                names=["id", "n_shingles", "set", "signatures", "bits"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string")).mapInArrow(
-        digest, f"id {kind}, n_shingles long, set long, signatures array<long>")
+        digest, f"id {kind}, n_shingles long, set long, signatures array<long>, bits binary")
+
+
+def _shared_signatures(nodes: DataFrame) -> DataFrame:
+    """(signature, set, first) where several sets of rows (set, signatures) share a signature; ``first`` is one of them."""
+    same = W.partitionBy("signature")
+    members = nodes.select(F.explode("signatures").alias("signature"), "set")
+    members = members.withColumns({"first": F.min("set").over(same), "last": F.max("set").over(same)})
+    return members.filter("first != last").select("signature", "set", "first")
 
 
-def _shared_signatures(nodes: DataFrame, total: int) -> DataFrame:
-    """(set, signature, first) where several sets of rows (set, signatures) share a signature; ``first`` is one of them.
+def _groups_once(members: DataFrame) -> DataFrame:
+    """``members`` (node, signature, ...) with groups of the same nodes as one, under a hash of their nodes."""
+    return members.withColumn("signature", F.bit_xor(F.xxhash64("node")).over(W.partitionBy("signature"))).distinct()
 
-    A set's signatures travel together to the bucket they fall in, which takes a third of the room of single rows.
-    """
-    buckets = max(nodes.sparkSession.sparkContext.defaultParallelism, total // BUCKET_SIGNATURES + 1)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets that can be similar enough, by the sizes and bitmaps in ``nodes``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            sizes = np.diff(np.asarray(batch.column(1).offsets))
-            values, row = np.asarray(batch.column(1).flatten()).view(np.uint64), np.repeat(np.arange(len(batch)), sizes)
-            bucket = ((values >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-            start = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(bucket) != 0)))  # they come sorted
-            lists = pa.ListArray.from_arrays(np.append(start, len(values)).astype(np.int32), values.view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row[start])), pa.array(bucket[start]), lists], names=["set", "bucket", "signatures"])
-
-    dealt = nodes.select("set", "signatures").mapInArrow(deal, "set long, bucket long, signatures array<long>").repartition("bucket")
-    same = W.partitionBy("bucket", "signature")
-    members = dealt.select("set", "bucket", F.explode("signatures").alias("signature"))
-    members = members.withColumns({"first": F.min("set").over(same), "last": F.max("set").over(same)})
-    return members.filter("first != last").select("set", "signature", "first")
+            of_a, of_b = batch.column("bits_a"), batch.column("bits_b")
+            a, b = np.asarray(batch.column("n_a")), np.asarray(batch.column("n_b"))
+            wide_a, wide_b = (np.asarray(pc.binary_length(x)) for x in (of_a, of_b))
+            kept = np.zeros(len(batch), bool)
+            for x, y in {*zip(wide_a.tolist(), wide_b.tolist())}:
+                rows = np.flatnonzero((wide_a == x) & (wide_b == y))
+                left, right = _unpacked(of_a, rows, min(x, y)), _unpacked(of_b, rows, min(x, y))
+                both, bits_a, bits_b = (np.bitwise_count(m).sum(axis=1, dtype=np.int64) for m in (left & right, left, right))
+                kept[rows] = _can_be_similar(both, bits_a, bits_b, a[rows], b[rows], percent)
+            yield batch.select(["a", "b"]).filter(pa.array(kept))
+
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("set").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
+        if side == "b":
+            pairs = pairs.filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    return pairs.mapInArrow(compare, "a long, b long")
+
+
+def _possible_elsewhere(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all ``members`` (node, signature, component, n, bits) that can be similar to one of the same
+    signature but of another component."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in whole_cells(batches):
+            maps, size, component = cell["bits"].combine_chunks(), np.asarray(cell["n"]), np.asarray(cell["component"])
+            wide = np.asarray(pc.binary_length(maps))
+            bits = np.zeros((len(cell), wide.min()), np.uint8)
+            for w in np.unique(wide):
+                rows = np.flatnonzero(wide == w)
+                bits[rows] = _unpacked(maps, rows, wide.min())
+            both = np.zeros((len(cell), len(cell)), np.float32)
+            for start in range(0, bits.shape[1], PART_SHINGLES // 8):
+                part = np.unpackbits(bits[:, start : start + PART_SHINGLES // 8], axis=1).astype(np.float32)
+                both += part @ part.T
+            own = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+            near = _can_be_similar(both, own[:, None], own, size[:, None], size, percent) & (component[:, None] != component)
+            every, node = np.arange(len(cell)), np.asarray(cell["node"])
+            label = local_components(near, every, every, len(cell))
+            some = np.flatnonzero(label != every)
+            yield pa.RecordBatch.from_arrays([pa.array(node[some]), pa.array(node[label[some]])], names=["a", "b"])
+
+    cells = pair_cells(members.select("node", "signature"), ["signature"], PART_SETS)
+    filled = cells.join(members, ["node", "signature"]).repartition("cell").sortWithinPartitions("cell")
+    return filled.mapInArrow(compare, "a long, b long").distinct()
 
 
 def _shingles(docs: DataFrame, width: int) -> DataFrame:
@@ -128,6 +190,22 @@ def _shingles(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("set", "text").mapInArrow(read, "set long, shingles array<long>")
 
 
+def _shingles_of(pairs: DataFrame, kept: DataFrame, docs: DataFrame, id_column: str, text_column: str, width: int) -> DataFrame:
+    """(set, shingles) for the sets of ``pairs`` (a, b), read from one document of each."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    wanted = wanted.join(kept.select("set", F.col("id").alias("_id")), "set").groupBy("set").agg(F.min("_id").alias("_id"))
+    wanted, _ = small_side(wanted, CANDIDATE_LIMIT)
+    texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).cast("string").alias("text")).join(wanted, "_id")
+    return materialize(_shingles(texts, width), "shingles")
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose ends are not in one component of ``groups`` (node, component)."""
+    for side in "ab":
+        pairs = pairs.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")), side, "left")
+    return pairs.filter("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b")
+
+
 def _similar(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that are similar enough, by their shingles."""
     for side in "ab":
@@ -176,32 +254,35 @@ def near_duplicates(
 
     Two documents are linked when 100 * intersection >= percent * union of their sets of ``width``-word shingles, and
     no such link is lost. Documents with the same set are one node, so copies cost nothing further. Sets that share a
-    signature are first compared with one of them; only sets that this leaves in different components are compared
-    with all they are chained to by signatures, part by part. Null, empty and blank texts have no shingles and stay alone. Rows with equal ids are one document
+    signature are first compared with one of them; only sets that this leaves in different components, and whose bitmaps
+    allow more, are compared with all they may be chained to, part by part. Null, empty and blank texts have no shingles and stay alone. Rows with equal ids are one document
     with several texts; a null id gets a null component unless a copy has an id.
     """
     kept = materialize(_sets(docs, id_column, text_column, width, percent), "sets")
-    nodes = kept.filter("n_shingles > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("signatures").alias("signatures"))
-    total = kept.agg(F.coalesce(F.sum(F.size("signatures")), F.lit(0))).first()[0]
-    members = materialize(_shared_signatures(nodes, total), "candidates")
+    nodes = kept.filter("n_shingles > 0").groupBy("set").agg(
+        F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("signatures", "bits")], F.first("n_shingles").alias("n"))
+    members = materialize(_shared_signatures(nodes), "candidates")
+    maps = materialize(members.select("set").distinct().join(nodes.drop("signatures", "id"), "set"), "bitmaps")
 
-    wanted = members.select("set").distinct().join(kept.select("set", F.col("id").alias("_id")), "set")
-    wanted, _ = small_side(wanted.groupBy("set").agg(F.min("_id").alias("_id")), CANDIDATE_LIMIT)
-    texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).cast("string").alias("text")).join(wanted, "_id")
-    shingles = materialize(_shingles(texts, width), "shingles")
+    def links(pairs: DataFrame, name: str) -> DataFrame:
+        return materialize(_similar(pairs, _shingles_of(pairs, kept, docs, id_column, text_column, width), percent), name)
 
     to_first = members.filter("set != first").select(F.col("set").alias("a"), F.col("first").alias("b")).distinct()
-    links = materialize(_similar(to_first, shingles, percent), "links_to_first")
-    groups = connected_components(links)
-    placed = members.join(groups, members["set"] == groups["node"], "left").select(
-        "signature", "set", "first", F.coalesce("component", "set").alias("component"))
+    possible = materialize(_possible(to_first, maps, percent), "possible")
+    # One comparison connects most sets; only what it leaves apart is compared further.
+    found = links(possible.groupBy("a").agg(F.min("b").alias("b")), "links_to_one")
+    found = found.unionByName(links(_apart(possible, connected_components(found)), "links_to_first"))
+
+    groups = materialize(connected_components(found), "groups")
+    rest = members.filter("set != first").join(groups, members["set"] == groups["node"], "left").select(
+        "signature", F.col("set").alias("node"), F.coalesce("component", "set").alias("component"))
     same = W.partitionBy("signature")
-    placed = placed.withColumns({"low": F.min("component").over(same), "high": F.max("component").over(same)})
-    apart = materialize(placed.filter("low != high").select("set", "first"), "apart")
-    chained = connected_components(apart.select(F.col("set").alias("a"), F.col("first").alias("b")))
-    chained = chained.join(shingles, chained["node"] == shingles["set"]).select("node", F.col("component").alias("group"), "shingles")
-    more = materialize(_links_among(chained, percent), "links_among")
-    groups = connected_components(links.unionByName(more))
+    rest = rest.withColumns({"low": F.min("component").over(same), "high": F.max("component").over(same)}).filter("low != high")
+    rest = _groups_once(rest.select("signature", "node", "component")).join(maps.withColumnRenamed("set", "node"), "node")
+    elsewhere = materialize(_possible_elsewhere(materialize(rest, "apart"), percent), "possible_elsewhere")
+    shingles = _shingles_of(elsewhere, kept, docs, id_column, text_column, width)
+    among = connected_components(elsewhere).join(shingles, F.col("node") == F.col("set")).select("node", F.col("component").alias("group"), "shingles")
+    groups = connected_components(found.unionByName(materialize(_links_among(among, percent), "links_among")))
 
     named = kept.join(groups, kept["set"] == groups["node"], "left").select(
         "id", "n_shingles", F.coalesce("component", "set").alias("component"))
