@@ -199,13 +199,6 @@ def _shingles_of(pairs: DataFrame, kept: DataFrame, docs: DataFrame, id_column:
     return materialize(_shingles(texts, width), "shingles")
 
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose ends are not in one component of ``groups`` (node, component)."""
-    for side in "ab":
-        pairs = pairs.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")), side, "left")
-    return pairs.filter("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b")
-
-
 def _similar(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that are similar enough, by their shingles."""
     for side in "ab":
@@ -264,15 +257,10 @@ def near_duplicates(
     members = materialize(_shared_signatures(nodes), "candidates")
     maps = materialize(members.select("set").distinct().join(nodes.drop("signatures", "id"), "set"), "bitmaps")
 
-    def links(pairs: DataFrame, name: str) -> DataFrame:
-        return materialize(_similar(pairs, _shingles_of(pairs, kept, docs, id_column, text_column, width), percent), name)
-
     to_first = members.filter("set != first").select(F.col("set").alias("a"), F.col("first").alias("b")).distinct()
     possible = materialize(_possible(to_first, maps, percent), "possible")
-    # One comparison connects most sets; only what it leaves apart is compared further.
-    found = links(possible.groupBy("a").agg(F.min("b").alias("b")), "links_to_one")
-    found = found.unionByName(links(_apart(possible, connected_components(found)), "links_to_first"))
-
+    shingles = _shingles_of(possible, kept, docs, id_column, text_column, width)
+    found = materialize(_similar(possible, shingles, percent), "links_to_first")
     groups = materialize(connected_components(found), "groups")
     rest = members.filter("set != first").join(groups, members["set"] == groups["node"], "left").select(
         "signature", F.col("set").alias("node"), F.coalesce("component", "set").alias("component"))
