@@ -22,20 +22,24 @@ def _small_star(links: DataFrame) -> DataFrame:
     return passed.unionByName(least.select("a", F.col("root").alias("b"))).distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has one link to a smaller node, or only links to larger ones."""
+    up, down = F.lit(1).alias("up"), F.lit(1).alias("down")
+    ends = links.select(F.col("a").alias("node"), up, F.lit(0).alias("down")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("up"), down))
+    nodes = ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("roles"))
+    return not nodes.agg(F.count_if(F.col("roles") > 1)).first()[0]
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b: long); the component is its smallest node.
 
-    Links to oneself and repeated links are allowed; links with a null end are ignored. Both steps aggregate before
-    they join, so a node with very many links is no single task's work.
+    Links to oneself and repeated links are allowed; links with a null end are ignored. Where a node has very many links,
+    their joins rely on adaptive execution to split them.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), F.expr("a is null or b is null").alias("open"))
     links = materialize(links.filter("not open and a != b").select("a", "b").distinct(), "links")
-    seen = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen or not state[0]:
-            break
-        seen = state
+    while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)), "links")
     roots = links.select(F.col("b").alias("node")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
