@@ -1,7 +1,9 @@
 """The text operators on small rows, odd ones included, against brute force, round trips and held-out labels."""
 
+import math
 import os
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -216,6 +218,26 @@ def test_language_model_reads_words_in_order_and_learns_on_the_way(spark):
     assert found[4]["score"] > 1.7 * found[3]["score"]
 
 
+def test_a_score_depends_on_the_text_alone(spark):
+    from pyspark.sql import functions as F
+
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 400, n)) for n in [3, 30, 300, 3_000] * 8]
+    docs = spark.createDataFrame(list(enumerate([*texts, None, ""])), "doc_id int, text string")
+    train = F.col("doc_id") % 4 != 0
+    together = {r["doc_id"]: r for r in score_texts(docs.coalesce(1), train).collect()}
+    apart = {r["doc_id"]: r["score"] for r in score_texts(docs.repartition(40, "doc_id"), train).collect()}
+    assert apart == pytest.approx({i: r["score"] for i, r in together.items()}, rel=1e-9)
+
+    words = [(t or "").split() + [None] for t in [*texts, None, ""]]
+    counts = Counter(w for i, own in enumerate(words) if i % 4 for w in own)
+    total = sum(counts.values())
+    for i, own in enumerate(words):
+        base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in own)
+        assert together[i]["base_score"] == pytest.approx(base) and together[i]["train_tokens"] == total
+        assert (together[i]["n_tokens"], together[i]["n_known"]) == (len(own), sum(w in counts for w in own))
+
+
 def test_main_text_without_the_rest(spark):
     page = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><ul><li><a href='/'>Home</a></ul></nav>"
             "<article><h1>A &amp; B</h1><p>First  line<br>goes on here, in one block.<p>Second part.</article><footer>&copy; Someone</footer>")

@@ -27,6 +27,8 @@ BYTES_BACK = (1, 2, 3, 4)
 WORDS_BACK = (1, 2)
 CONTEXTS = len(BYTES_BACK) + len(WORDS_BACK)
 SLOT_BITS = 19
+# A text's own counts have at most 2 ** OWN_BITS places under each context.
+OWN_BITS = 22
 # Slots of the training counts that travel in one row.
 PART_SLOTS = 1 << 12
 GATES = CONTEXTS + 1
@@ -115,29 +117,33 @@ class Texts:
         return text[of], self.code.bits[step], hashes[:, of] + NODES[self.code.nodes[step]]
 
 
-def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """Where the counts of hashed contexts lie; each context has 2 ** ``bits`` places of its own."""
-    return (hashes >> np.uint64(64 - bits)).view(np.int64) + (np.arange(CONTEXTS) << bits)[:, None]
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    """Where the training counts of hashed contexts lie; each context has 2 ** ``SLOT_BITS`` places of its own."""
+    return (hashes >> np.uint64(64 - SLOT_BITS)).view(np.int64) + (np.arange(CONTEXTS) << SLOT_BITS)[:, None]
 
 
 class Mixer:
     """Reads texts side by side. Each has its own counts, weights and table, which it refines as its bits come.
 
-    Counts are complex numbers, zeros + ones * i, so that one look-up gets both.
+    Counts are complex numbers, zeros + ones * i, so that one look-up gets both. A text's own counts have two to four
+    places a byte under each context, which it shares with no other text.
     """
 
-    def __init__(self, trained: np.ndarray, texts: int, size: int):
-        self.trained, self.own_bits = trained, min(22, max(12, size.bit_length() + 1))
-        self.own = np.zeros(CONTEXTS << self.own_bits, np.complex64)
-        self.salt = mix(np.arange(1, texts + 1, dtype=np.uint64))
+    def __init__(self, trained: np.ndarray, sizes: np.ndarray):
+        self.trained, texts = trained, len(sizes)
+        bits = np.minimum(np.frexp(sizes)[1] + 1, OWN_BITS)
+        ends = np.cumsum(1 << bits.astype(np.int64))
+        self.first, self.shift = ends - (1 << bits.astype(np.int64)), (64 - bits).astype(np.uint64)
+        self.places = np.arange(CONTEXTS)[:, None] * ends[-1]
+        self.own = np.zeros(CONTEXTS * ends[-1], np.complex64)
         self.weights = np.full((CONTEXTS, texts * GATES), START_WEIGHT, np.float32)
         middle = 1 / (1 + np.exp(-(np.arange(LEVELS) - LEVELS / 2 + 0.5) / 2))
         self.table = np.tile(np.stack([1 - middle, middle], axis=1) * 20, (texts * GATES, 1))
 
     def read(self, text: np.ndarray, bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """log10 chance of each bit, all predicted before any is learned from."""
-        own = _slots(hashes + self.salt[text], self.own_bits)
-        counts = self.trained[_slots(hashes, SLOT_BITS)] + self.own[own]
+        own = (hashes >> self.shift[text]).view(np.int64) + self.first[text] + self.places
+        counts = self.trained[_slots(hashes)] + self.own[own]
         zeros, ones = counts.real, counts.imag
         inputs = np.log((ones + np.float32(0.1)) / (zeros + np.float32(0.1)))
         gate, mixed = text * GATES, np.zeros(len(bits))
@@ -164,7 +170,7 @@ def text_scores(data: np.ndarray, bounds: np.ndarray, code: BitCode, trained: np
     block, scores = Texts(data, bounds, code), np.zeros(len(bounds) - 1)
     for texts in block.groups():
         sizes = np.diff(bounds)[texts] + 1
-        mixer, a = Mixer(trained, len(texts), int(sizes.sum())), 0
+        mixer, a = Mixer(trained, sizes), 0
         while a < sizes[0]:
             b = a + min(max(a // 16, LEAST_STEP), MOST_STEP)
             left = texts[: np.searchsorted(-sizes, -a)]
@@ -198,7 +204,7 @@ def _learned(texts: DataFrame) -> tuple[BitCode, np.ndarray]:
                 for group in block.groups():
                     for a in range(0, int(np.diff(bounds)[group[0]]) + 1, GROUP_BYTES):
                         _, bits, hashes = block.bits(group, a, a + GROUP_BYTES)
-                        np.add.at(seen, (_slots(hashes, SLOT_BITS) * 2 + bits).ravel(), np.uint32(1))
+                        np.add.at(seen, (_slots(hashes) * 2 + bits).ravel(), np.uint32(1))
         parts = seen.reshape(-1, 2 * PART_SLOTS)
         some = np.flatnonzero(parts.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array([parts[i].tobytes() for i in some], pa.binary())], names=["part", "counts"])
