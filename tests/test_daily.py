@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root
 from tests.oracle import assert_same
 from wattline.plans import daily
-from wattline.schemas import HISTORY, PREDICTIONS
+from wattline.plans.refresh import refresh_from_readings
+from wattline.schemas import HISTORY, PREDICTIONS, READINGS
 from wattline.sources.tables import read_table
 
 KEY = ["series_id", "ts"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job,sql", [(daily.repair_history, daily.REPAIR_HISTORY_SQL), (daily.daily_update, daily.DAILY_UPDATE_SQL)],
-                         ids=["repair", "daily"])
+@pytest.mark.parametrize("job,sql", [(daily.repair_history, daily.REPAIR_HISTORY_SQL), (daily.daily_update, daily.DAILY_UPDATE_SQL),
+                                     (daily.fill_forecast_bands, daily.FILL_FORECAST_BANDS_SQL)],
+                         ids=["repair", "daily", "bands"])
 def test_matches_equivalent_sql(spark, job, sql, scale):
     assert_same(job(spark, data_root(scale)), sql, data_root(scale), KEY)
 
@@ -76,3 +78,41 @@ def test_daily_run_is_one_unit_and_repeats_without_change(spark, root, received,
     assert forecast["count"] == 48 * (history.select("series_id").distinct().count() - skipped.count()) and "reason" in skipped.columns
     last = tables.last_run()
     assert not daily.update(tables, *received) and tables.last_run() == last
+
+
+def test_bands_are_added_once_and_change_nothing_else(spark, root, tmp_path):
+    tables = daily.open_tables(spark, str(tmp_path), root)
+    before = read_table(spark, root, "predictions")
+    assert daily.fill_bands(tables, run="first")
+    after, added = tables.read("predictions", PREDICTIONS), tables.read("added_bands")
+    assert added.filter("q10 <= q90").count() == added.count() > 0
+    assert same(before.join(added, KEY, "left_anti"), after.join(added, KEY, "left_anti"))
+    assert same(before.drop("q10", "q90"), after.drop("q10", "q90"))
+    assert not daily.fill_bands(tables, run="second") and tables.last_run() == "first"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_screening_matches_equivalent_sql(spark, scale):
+    assert_same(daily.screen_readings(spark, data_root(scale)), daily.SCREEN_READINGS_SQL, data_root(scale), ["series_id", "kind", "start_ts"])
+
+
+def test_false_values_are_kept_from_a_refresh(spark, tmp_path):
+    # Made-up feed: a meter that sticks at 5 for two hours, one value in a wrong unit, sent twice and then corrected, and an outage.
+    start = 1_714_521_600
+    values = [*range(10, 30), *[5] * 8, *range(30, 50), 40_000, *range(50, 60)]
+    sent = [("a", start + 900 * i + 86_400 * (i > 50), float(v), start) for i, v in enumerate(values)]
+    slip = sent[48]
+    sent += [slip, (*slip[:2], 40.0, start + 1), ("b", start, 40_000.0, start), ("b", start + 900, None, start)]
+    readings = spark.createDataFrame(sent, "series_id string, ts long, value double, received_at long").select(
+        "series_id", F.lit("Z01").alias("area_code"), F.timestamp_seconds("ts").alias("ts"), "value", F.timestamp_seconds("received_at").alias("received_at"))
+    tables = daily.open_tables(spark, str(tmp_path))
+    daily.screen(tables, readings)
+    found = {(r["kind"], r["start_ts"].timestamp() - start, r["end_ts"].timestamp() - start, r["readings"]) for r in tables.read("incidents").collect()}
+    assert found == {("stuck", 900 * 20, 900 * 27, 8), ("slip", 900 * 48, 900 * 48, 1), ("outage", 900 * 50, 900 * 51 + 86_400, 0)}
+    bad, good = tables.read("quarantined_readings"), tables.read("readings", READINGS)
+    assert {tuple(r["kinds"]): r["count"] for r in bad.groupBy("kinds").count().collect()} == {("stuck",): 8, ("slip",): 2}
+    assert same(good.unionByName(bad.select(*good.columns)), readings)
+    history = tables.spark.createDataFrame([], HISTORY)
+    assert refresh_from_readings(history, good, F.lit("2024-06-01").cast("timestamp")).inserted.agg(F.max("value")).first()[0] < 100
+    daily.screen(tables, readings.filter("value < 30 and value != 5"))
+    assert tables.parts("quarantined_readings") == []

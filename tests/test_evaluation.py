@@ -11,6 +11,7 @@ CASES = [
     (e.dashboard_summary, e.DASHBOARD_SUMMARY_SQL, ["series_id"]),
     (e.period_mape_report, e.PERIOD_MAPE_REPORT_SQL, ["series_id", "period"]),
     (e.area_load, e.AREA_LOAD_SQL, ["area_code", "ts"]),
+    (e.grid_forecast, e.GRID_FORECAST_SQL, ["area_code", "ts"]),
     (e.forecast_scorecard, e.FORECAST_SCORECARD_SQL, ["series_id", "model_name", "step"]),
     (e.seasonal_naive_mae, e.SEASONAL_NAIVE_MAE_SQL, ["series_id"]),
     (e.high_water_mark, e.HIGH_WATER_MARK_SQL, ["series_id"]),

@@ -42,6 +42,26 @@ def hourly_mean(readings: DataFrame, min_count: int = 4, require_minute0: bool =
     )
 
 
+def hourly_versions(readings: DataFrame, min_count: int = 4) -> DataFrame:
+    """What each hour's mean was known to be, and when: ``series_id, ts, known_from, known_to, n, value``.
+
+    A version holds from one delivery of the hour's readings up to the next; the last has no ``known_to``. The versions
+    known at an instant are :func:`hourly_mean` of the readings received by then. Readings that were never received have
+    no part in them. An hour's readings move once, to one task.
+    """
+    value = nan_to_null("value")
+    received = readings.filter("received_at is not null").withColumn("hour", hour_start("ts")).repartition("series_id", "hour")
+    deliveries = received.groupBy("series_id", "hour", "received_at").agg(
+        F.count("*").alias("rows"), F.count(value).alias("known"), F.sum(value).alias("total"), F.bool_or(F.minute("ts") == 0).alias("minute0"))
+    later = Window.partitionBy("series_id", "hour").orderBy("received_at")
+    so_far = later.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n, known, total = (F.sum(c).over(so_far) for c in ("rows", "known", "total"))
+    return deliveries.select(
+        "series_id", F.col("hour").alias("ts"), F.col("received_at").alias("known_from"), F.lead("received_at").over(later).alias("known_to"),
+        n.alias("n"), F.when(n >= min_count, F.try_divide(total, known)).alias("value"), F.bool_or("minute0").over(so_far).alias("anchored"),
+    ).filter("anchored").drop("anchored")
+
+
 def on_the_hour(readings: DataFrame) -> DataFrame:
     """Readings taken at minute 0 (any second), NaN as NULL; repeats stay."""
     return clean_values(readings).filter(F.minute("ts") == 0)

@@ -21,6 +21,12 @@ def hourly_mean(spark: SparkSession, root: str, min_count: int = 4, require_minu
     return hourly.hourly_mean(_readings(spark, root), min_count, require_minute0)
 
 
+def hourly_value_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every value that a feed hour's mean has had as readings arrived, with the time it was known."""
+    ensure_utc(spark)
+    return hourly.hourly_versions(read_table(spark, root, "readings"))
+
+
 def hourly_mean_lenient(spark: SparkSession, root: str) -> DataFrame:
     """Hourly means for sparse series: any hour with a reading, no minimum count."""
     return hourly.hourly_mean(_readings(spark, root), min_count=1, require_minute0=False)
@@ -231,3 +237,16 @@ SELECT r.series_id, coalesce(s.hours, 0) AS hours, coalesce(s.matched, 0) AS mat
        coalesce(s.zero_actuals, 0) AS zero_actuals, s.mape
 FROM (SELECT DISTINCT series_id FROM readings) r LEFT JOIN s USING (series_id)
 """
+
+HOURLY_VALUE_VERSIONS_SQL = """
+WITH r AS (SELECT series_id, date_trunc('hour', ts) AS hour, minute(ts) = 0 AS minute0, CASE WHEN isnan(value) THEN NULL ELSE value END AS value, received_at
+           FROM readings WHERE received_at IS NOT NULL),
+v AS (SELECT DISTINCT series_id, hour, received_at AS known_from FROM r),
+h AS (
+  SELECT v.series_id, v.hour AS ts, v.known_from, count(*) AS n, avg(r.value) AS value
+  FROM v JOIN r ON r.series_id = v.series_id AND r.hour = v.hour AND r.received_at <= v.known_from
+  GROUP BY ALL HAVING bool_or(r.minute0))
+SELECT series_id, ts, known_from, lead(known_from) OVER (PARTITION BY series_id, ts ORDER BY known_from) AS known_to,
+  n, CASE WHEN n >= 4 THEN value END AS value
+FROM h
+"""

@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.functions.columns import nan_to_null
 from wattline.operators import features as feat
 from wattline.operators import metrics, windows
-from wattline.session import ensure_utc
+from wattline.session import ensure_utc, small_side
 from wattline.sources.tables import read_table
 
 
@@ -233,16 +234,45 @@ FROM ({BUILD_FEATURES_SQL}) WHERE ts >= {SPLIT_SQL} GROUP BY 1
 SEASONAL_NAIVE_MAE_SQL = _seasonal_naive_mae_sql()
 
 
+def _grid_series(spark: SparkSession, root: str) -> DataFrame:
+    """The series that add up to the grid's load, with the factor that makes their values MW."""
+    used = read_table(spark, root, "series").filter("kind = 'REALISED' and unit in ('MW', 'kW')")
+    return small_side(used.select("series_id", "area_code", F.when(F.col("unit") == "kW", 1000.0).otherwise(1.0).alias("per_mw")))[0]
+
+
+def _with_expected(areas: DataFrame, grid: DataFrame, used: DataFrame) -> DataFrame:
+    """Both as one table, the grid with a null area, and the number of series that each row could rest on."""
+    expected = F.count("*").alias("expected")
+    grid = grid.withColumn("area_code", F.lit(None).cast("string")).crossJoin(F.broadcast(used.agg(expected)))
+    return areas.join(used.groupBy("area_code").agg(expected), "area_code").unionByName(grid)
+
+
 def area_load(spark: SparkSession, root: str) -> DataFrame:
     """Hourly load in MW per grid area, and with a null area for the whole grid, with the series it rests on."""
     ensure_utc(spark)
-    used = read_table(spark, root, "series").filter("kind = 'REALISED' and unit in ('MW', 'kW')").select("series_id", "area_code", "unit")
-    value = F.when(~F.isnan("value"), F.col("value")) / F.when(F.col("unit") == "kW", 1000.0).otherwise(1.0)
-    rows = read_table(spark, root, "history").select("series_id", "ts", "value").join(F.broadcast(used), "series_id").withColumn("mw", value)
+    used = _grid_series(spark, root)
+    rows = read_table(spark, root, "history").select("series_id", "ts", "value").join(used, "series_id").withColumn("mw", nan_to_null("value") / F.col("per_mw"))
     loads = [F.sum("mw").alias("load_mw"), F.count("mw").alias("reporting")]
-    areas = rows.groupBy("area_code", "ts").agg(*loads).join(F.broadcast(used.groupBy("area_code").agg(F.count("*").alias("expected"))), "area_code")
-    grid = rows.groupBy("ts").agg(*loads).crossJoin(F.broadcast(used.agg(F.count("*").alias("expected"))))
-    return areas.unionByName(grid.withColumn("area_code", F.lit(None).cast("string")))
+    return _with_expected(rows.groupBy("area_code", "ts").agg(*loads), rows.groupBy("ts").agg(*loads), used)
+
+
+def grid_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast and actual load in MW per grid area, and with a null area for the whole grid, over the same series.
+
+    The actual load is null until every series with a forecast has one.
+    """
+    ensure_utc(spark)
+    used = _grid_series(spark, root)
+    known = read_table(spark, root, "history").select("series_id", "ts", "value")
+    forecasts = read_table(spark, root, "predictions").select("series_id", "ts", nan_to_null("predicted_value").alias("forecast")).filter("forecast is not null")
+    rows = forecasts.join(used, "series_id").join(known, ["series_id", "ts"], "left")
+    forecast, actual = F.col("forecast") / F.col("per_mw"), nan_to_null("value") / F.col("per_mw")
+    areas = rows.groupBy("area_code", "ts").agg(
+        F.sum(forecast).alias("forecast_mw"), F.when(F.count(actual) == F.count("*"), F.sum(actual)).alias("actual_mw"), F.count("*").alias("forecasting"))
+    grid = areas.groupBy("ts").agg(
+        F.sum("forecast_mw").alias("forecast_mw"), F.when(F.count("actual_mw") == F.count("*"), F.sum("actual_mw")).alias("actual_mw"),
+        F.sum("forecasting").alias("forecasting"))
+    return _with_expected(areas, grid, used)
 
 
 def forecast_scorecard(spark: SparkSession, root: str) -> DataFrame:
@@ -272,6 +302,17 @@ UNION ALL
 SELECT NULL, ts, sum(mw), count(mw), (SELECT count(*) FROM used) FROM rows GROUP BY ts
 """
 
+GRID_FORECAST_SQL = """
+WITH used AS (SELECT series_id, area_code, CASE unit WHEN 'kW' THEN 1000 ELSE 1 END AS per_mw FROM series WHERE kind = 'REALISED' AND unit IN ('MW', 'kW')),
+rows AS (
+  SELECT area_code, p.ts, predicted_value / per_mw AS forecast, CASE WHEN isnan(h.value) THEN NULL ELSE h.value / per_mw END AS actual
+  FROM predictions p JOIN used USING (series_id) LEFT JOIN history h ON h.series_id = p.series_id AND h.ts = p.ts
+  WHERE predicted_value IS NOT NULL AND NOT isnan(predicted_value))
+SELECT area_code, ts, sum(forecast) AS forecast_mw, CASE WHEN count(actual) = count(*) THEN sum(actual) END AS actual_mw, count(*) AS forecasting,
+  (SELECT count(*) FROM used u WHERE grouping(rows.area_code) = 1 OR u.area_code = rows.area_code) AS expected
+FROM rows GROUP BY GROUPING SETS ((area_code, ts), (ts))
+"""
+
 FORECAST_SCORECARD_SQL = """
 WITH known AS (SELECT series_id, ts, value FROM history WHERE value IS NOT NULL AND NOT isnan(value)),
 scored AS (

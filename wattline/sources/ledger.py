@@ -111,18 +111,21 @@ class Ledger:
             raise RuntimeError(f"another job published to {self.path} at the same time")
 
     def publish(self, run: str, replace: dict[str, DataFrame] | None = None, append: dict[str, DataFrame] | None = None,
-                note=None, spread: int = 1) -> None:
+                note=None, spread: int = 1, anew: dict[str, DataFrame] | None = None) -> None:
         """Make a run's changes to all its tables visible at once.
 
-        ``replace`` holds the whole new content of every partition that it touches, ``append`` rows to add; the frames
-        may read these same tables. ``spread`` cuts each partition's rows over so many tasks.
+        ``replace`` holds the whole new content of every partition that it touches, ``append`` rows to add,
+        ``anew`` whole new tables; the frames may read these same tables. ``spread`` cuts each partition's rows over so many tasks.
         """
         state, number = self._current(), len(self._published()) + 1
         tables, gone = state["tables"], set()
-        for frames, keeps in ((replace or {}, False), (append or {}, True)):
+        for frames, keeps in ((anew or {}, False), (replace or {}, False), (append or {}, True)):
             for table, rows in frames.items():
-                held = tables.setdefault(table, {})
-                for part, folder in self._write(table, rows, spread).items():
+                held, written = tables.setdefault(table, {}), self._write(table, rows, spread)
+                if frames is anew:
+                    gone |= {f"{f}/{part}" for part, folders in held.items() for f in folders}
+                    held.clear()
+                for part, folder in written.items():
                     old = held.get(part, [])
                     held[part] = [*old, folder] if keeps else [folder]
                     gone |= set() if keeps else {f"{f}/{part}" for f in old}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE_STEP = dt.timedelta(days=180)
@@ -72,3 +72,35 @@ def request_manifest(series: DataFrame, now: Column, step: dt.timedelta = SLICE_
         "series_id", "slice_no",
         request_query(F.col("kind"), F.col("slice_start"), F.col("slice_end")).alias("query"),
     )
+
+
+def uncovered(ranges: DataFrame, covers: DataFrame) -> DataFrame:
+    """The longest stretches of each series' range ``[start, end)`` that no range of ``covers`` touches.
+
+    Both hold ``series_id, start, end``; ranges that do not end after their start count for nothing. Other columns of
+    ``ranges``, which has one row a series, are kept.
+    """
+    ranges = ranges.filter(F.col("start") < F.col("end"))
+    inside = covers.filter(F.col("start") < F.col("end")).select("series_id", F.col("start").alias("_from"), F.col("end").alias("_to"))
+    inside = ranges.join(inside, "series_id").filter("_from < end and _to > start")
+    # The end of the range closes its last stretch.
+    stops = inside.unionByName(ranges.withColumns({"_from": F.col("end"), "_to": F.col("end")}))
+    earlier = Window.partitionBy("series_id").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    since = F.greatest("start", F.max("_to").over(earlier))
+    return stops.withColumn("start", since).withColumn("end", F.col("_from")).filter(F.col("start") < F.col("end")).drop("_from", "_to")
+
+
+def refetch_plan(series: DataFrame, responses: DataFrame, answered: DataFrame, now: Column, step: dt.timedelta = SLICE_STEP) -> DataFrame:
+    """Requests for all that is missing: ``series_id, slice_start, slice_end, attempts, query``.
+
+    ``answered`` holds the ``response_id`` of the responses that brought data; the others' ranges are asked for again.
+    ``attempts`` counts the earlier requests, whatever their outcome, that overlap the slice.
+    """
+    asked = responses.select("response_id", "series_id", F.col("slice_start").alias("start"), F.col("slice_end").alias("end"))
+    wanted = series.select("series_id", "kind", F.col("backfill_from").alias("start"), F.coalesce("backfill_to", now).alias("end"))
+    gaps = uncovered(wanted, asked.join(answered, "response_id", "left_semi"))
+    slices = time_slices(gaps, now, step, "start", "end", carry=("kind",)).alias("s")
+    overlap = F.expr("s.series_id = r.series_id and r.start < r.end and r.start < s.slice_end and r.end > s.slice_start")
+    return slices.join(asked.alias("r"), overlap, "left").groupBy("s.series_id", "slice_start", "slice_end", "kind").agg(
+        F.count("response_id").alias("attempts")).select(
+        "series_id", "slice_start", "slice_end", "attempts", request_query(F.col("kind"), F.col("slice_start"), F.col("slice_end")).alias("query"))
