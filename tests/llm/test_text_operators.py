@@ -18,7 +18,7 @@ from wattline.llm.near_duplicates import keep_one_of_each, near_duplicates, sign
 from wattline.llm.near_vectors import near_vectors
 from wattline.llm.packing import pack_documents
 from wattline.llm.sharding import shard_documents
-from wattline.llm.toxicity import Lexicon, fit_toxicity, score_toxicity
+from wattline.llm.toxicity import Lexicon, drop_toxic, fit_toxicity, score_toxicity
 from wattline.llm.transcripts import ROLES, RoleModel, parse_transcripts
 
 DOCS = "doc_id long, text string, lang string, rows long"
@@ -195,6 +195,28 @@ def test_toxicity_learns_words_and_spares_quotations(spark):
     assert score[1] > 0.5 and score[2] > score[4] and score[3] < score[1] and score[4] == score[5] == score[6] < 0.3
 
 
+def test_columns_named_like_an_operators_own_do_no_harm(spark):
+    from pyspark.sql import functions as F
+
+    names = ["toxicity", "score", "key", "node", "of", "shard", "slot", "axis", "cut", "total", "before", "row", "base"]
+    # Made-up texts; the insult is a harmless stand-in.
+    texts = [f"w{i} w{i + 1}" + " you blockhead" * (i % 4 == 0) for i in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").select(
+        "*", F.length("text").cast("long").alias("size"), *[F.lit(f"own {n}").alias(n) for n in names])
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+
+    def own(found, replaced=()):
+        assert len(set(found.columns)) == len(found.columns)
+        assert found.select(*[n for n in names if n not in replaced]).distinct().count() == 1
+        return found
+
+    clean = own(drop_toxic(docs, labels))
+    assert clean.columns == docs.columns and clean.filter("doc_id % 4 = 0").isEmpty() and clean.count() == 60
+    assert own(shard_documents(docs, ["size", "key"], shards=4), ["shard", "slot"]).select("shard").distinct().count() == 4
+    assert own(score_texts(docs, F.col("doc_id") > 9), ["score"]).filter("score < 0").count() == 80
+    assert score_texts(docs.limit(0), F.lit(True)).count() == 0 and drop_toxic(docs.limit(0), labels).count() == 0
+
+
 def test_language_model_prefers_what_it_has_seen(spark, odd):
     from pyspark.sql import functions as F
 

@@ -45,6 +45,7 @@ LEAST_STEP, MOST_STEP = 32, 1024
 # Words with the highest counts, at most so many, are sent to every task; the others are joined.
 FREQUENT_WORDS = 300_000
 END = 256
+RESULTS = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
 NODES = np.random.default_rng(11).integers(0, 2**64, 2 * END + 2, dtype=np.uint64)
 
 
@@ -256,6 +257,7 @@ def score_texts(docs: DataFrame, train: Column, text_column: str = "text") -> Da
     Tokens are a text's words, A-Z as a-z, and one end; a null or empty text is its end alone. Rows where ``train`` is
     true are learned from, all are scored. Scores are log10 probabilities: ``base_score`` of a word count model with
     0.1 added to each count, ``score`` of the model above. Repeated rows count as often as they occur.
+    Columns that have the name of a result are replaced.
     """
     marked = docs.select(F.col(text_column).cast("string").alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     training = marked.filter("train").select("text")
@@ -272,7 +274,7 @@ def score_texts(docs: DataFrame, train: Column, text_column: str = "text") -> Da
     lists = context.broadcast((keys[order], np.asarray(frequent["count"])[order]))
     room = total + 0.1 * (distinct + 1)
 
-    kept = [c for c in docs.columns if c != text_column]
+    kept = docs.drop(text_column, *RESULTS).columns
     schema = docs.select(F.struct(*kept).alias("of"), *(F.lit(0).cast("long").alias(c) for c in ("row", "n_tokens", "known", "n_bytes")),
                          *(F.lit(0.0).alias(c) for c in ("base", "score")), F.array().cast("array<long>").alias("rare")).schema
 

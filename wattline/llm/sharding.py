@@ -45,12 +45,13 @@ def shard_documents(docs: DataFrame, dimensions: list[str], target_bytes: int |
     Each node of the tree is cut at the weighted median of its widest dimension until leaves hold at most about
     ``target_bytes``; or give ``shards``, a power of two. Equal coordinates are told apart by a hash of the row, so a
     value that holds most rows is cut like any other. Rows are numbered without gaps from 0 in each shard. Nulls take
-    the lowest place, repeated rows stay, and an empty table gives an empty result.
+    the lowest place, repeated rows stay, and an empty table gives an empty result. Columns ``shard`` and ``slot`` that
+    are there already are replaced.
     """
-    row = F.xxhash64(*docs.columns)
-    points = materialize(docs.withColumns({
-        "_tie": F.pmod(row, F.lit(1 << (KEY_BITS - COORDINATE_BITS))),
-        **{f"_at{i}": _coordinate(docs, c) for i, c in enumerate(dimensions)}}), "points")
+    kept = docs.drop("shard", "slot").columns
+    tie = F.pmod(F.xxhash64(*docs.columns), F.lit(1 << (KEY_BITS - COORDINATE_BITS)))
+    places = [_coordinate(docs, c).alias(f"_at{i}") for i, c in enumerate(dimensions)]
+    points = materialize(docs.select(F.struct(*kept).alias("of"), "size", tie.alias("_tie"), *places), "points")
     at = [f"_at{i}" for i in range(len(dimensions))]
     whole = points.agg(F.count("*").alias("rows"), F.sum("size").alias("size"), *(F.min(c).alias(f"lo{c}") for c in at),
                        *(F.max(c).alias(f"hi{c}") for c in at)).first()
@@ -75,7 +76,7 @@ def shard_documents(docs: DataFrame, dimensions: list[str], target_bytes: int |
     starts = placed.groupBy("shard", "_block").count().withColumn("_before", before).drop("count")
     inside = F.row_number().over(W.partitionBy("shard", "_block").orderBy("_tie")) - 1
     placed = placed.withColumn("_inside", inside).join(starts, ["shard", "_block"])
-    return placed.select(*docs.columns, "shard", (F.col("_before") + F.col("_inside")).alias("slot"))
+    return placed.select("of.*", "shard", (F.col("_before") + F.col("_inside")).alias("slot"))
 
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -212,9 +212,13 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> np.ndarray:
 
 def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> ToxicityModel:
     """Fit on rows of (text, toxic: 0 or 1), on at most ``sample`` of each kind; rows without a label or text don't count."""
-    labelled = labelled.filter("text is not null and toxic is not null").select("text", F.col("toxic").cast("int"))
-    once = labelled.withColumn("key", F.xxhash64("text")).dropDuplicates(["key"])
-    rows = [r for kind in (0, 1) for r in once.filter(F.col("toxic") == kind).orderBy("key").limit(sample).collect()]
+    labelled = labelled.filter("text is not null and toxic is not null").select("text", F.col("toxic").cast("int"), F.xxhash64("text").alias("key"))
+    # Only hashes are sorted; the driver then gets the texts of the chosen ones.
+    keys = labelled.groupBy("key").agg(F.max("toxic").alias("toxic"))
+    chosen = dict(r for kind in (0, 1) for r in keys.filter(F.col("toxic") == kind).orderBy("key").limit(sample).collect())
+    wanted = F.broadcast(labelled.sparkSession.createDataFrame(list(chosen.items()), "key long, toxic int"))
+    texts = labelled.select("key", "text").join(wanted, "key").dropDuplicates(["key"]).collect()
+    rows = sorted(texts, key=lambda r: (r["toxic"], r["key"]))
     rows = [rows[i] for i in unlike([r["text"] for r in rows])]
     texts, toxic = [r["text"] for r in rows], np.array([r["toxic"] == 1 for r in rows], dtype=bool)
     terms = learn_terms(texts, toxic)
@@ -245,7 +249,11 @@ def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> ToxicityMod
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``toxicity`` from 0 to 1, by the whole text. Null and empty texts get the score of a text without hits."""
+    """``docs`` with ``toxicity`` from 0 to 1, by the whole text. Null and empty texts get the score of a text without hits.
+
+    A column ``toxicity`` that is there already is replaced.
+    """
+    docs = docs.drop("toxicity")
     schema = docs.withColumn("toxicity", F.lit(0.0)).schema
     place = docs.columns.index(text_column)
 
@@ -266,8 +274,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` (doc_id, text and any other columns) without those whose toxicity reaches ``threshold``."""
-    return score_toxicity(docs, fit_toxicity(labelled_texts(docs, labels))).filter(F.col("toxicity") < threshold).drop("toxicity")
+    """``docs`` (doc_id, text and any other columns, which stay as they are) without those whose toxicity reaches ``threshold``."""
+    scored = score_toxicity(docs.select("text", F.struct("*").alias("of")), fit_toxicity(labelled_texts(docs, labels)))
+    return scored.filter(F.col("toxicity") < threshold).select("of.*")
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
