@@ -268,8 +268,9 @@ def near_duplicates(
     rest = rest.withColumns({"low": F.min("component").over(same), "high": F.max("component").over(same)}).filter("low != high")
     rest = _groups_once(rest.select("signature", "node", "component")).join(maps.withColumnRenamed("set", "node"), "node")
     elsewhere = materialize(_possible_elsewhere(materialize(rest, "apart"), percent), "possible_elsewhere")
-    shingles = _shingles_of(elsewhere, kept, docs, id_column, text_column, width)
-    among = connected_components(elsewhere).join(shingles, F.col("node") == F.col("set")).select("node", F.col("component").alias("group"), "shingles")
+    elsewhere = materialize(connected_components(elsewhere), "chained")  # far fewer rows: a set has links under many signatures
+    shingles = _shingles_of(elsewhere.toDF("a", "b"), kept, docs, id_column, text_column, width)
+    among = elsewhere.join(shingles, F.col("node") == F.col("set")).select("node", F.col("component").alias("group"), "shingles")
     groups = connected_components(found.unionByName(materialize(_links_among(among, percent), "links_among")))
 
     named = kept.join(groups, kept["set"] == groups["node"], "left").select(
