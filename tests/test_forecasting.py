@@ -76,3 +76,42 @@ def test_upsert_rewrites_only_touched_months(spark, root, tmp_path):
     full = spark.read.parquet(table).drop("month")
     want = f.forecast_next_48h(spark, root)
     assert full.exceptAll(want).count() == 0 and want.exceptAll(full).count() == 0
+
+
+@pytest.fixture()
+def large_tables(spark):
+    """Joins as for tables that are too large to be sent to every task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def moved_rows(df):
+    """Rows that a query passes from task to task."""
+    def count(plan):
+        name = plan.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return count(plan.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return count(plan.plan())
+        own = plan.metrics().get("shuffleRecordsWritten")
+        below = plan.children()
+        return (own.get().value() if own.isDefined() else 0) + sum(count(below.apply(i)) for i in range(below.size()))
+
+    df.collect()
+    return count(df._jdf.queryExecution().executedPlan())
+
+
+def test_backtest_moves_stored_hours_not_contexts(spark, large_tables):
+    from pyspark.sql import functions as F
+
+    hours, start, fc = 24 * 60, 1_700_000_000 // 3600 * 3600, f.fc
+    history = spark.range(2 * hours).repartition(3).select(
+        F.concat(F.lit("s"), F.col("id") % 2).alias("series_id"),
+        F.timestamp_seconds(F.lit(start) + F.floor(F.col("id") / 2) * 3600).alias("ts"),
+        (F.col("id") * 7919 % 1013).cast("double").alias("value"),
+    ).localCheckpoint()
+    first, last = (F.timestamp_seconds(F.lit(start + 3600 * h)) for h in (168, hours - 1))
+    rows, skipped = fc.seasonal_naive(history, fc.backtest_anchors(history, first, last))
+    assert rows.count() == 2 * 27 * 48 and skipped.isEmpty()
+    assert moved_rows(rows) < 2 * history.count()

@@ -5,9 +5,9 @@ hours ending at ``L``; it is used only when all 168 hours are stored with values
 ``k`` (1..48) predicts ``L + k h`` by the value at ``L + k h - 168 h``; the 10% and 90%
 bounds add the spread of the context's 24-hour differences around their median.
 
-Contexts are built by expanding each anchor into its 168 hourly keys and equi-joining
-history on ``(series_id, ts)``: every group holds at most 168 rows, whatever the length
-of a series or the number of origins, and the join spreads evenly over the cluster.
+Contexts are cut from bounded stretches of a series, whatever its length or the number of
+origins. Stored hours move to their stretch once or twice, not once for every context that
+they are in, and the stretches spread evenly over the cluster.
 """
 
 from __future__ import annotations
@@ -43,6 +43,40 @@ def context_rows(history: DataFrame, anchors: DataFrame, context: int = CONTEXT)
     return keys.join(history.select("series_id", "ts", "value"), ["series_id", "ts"])
 
 
+def _contexts(history: DataFrame, anchors: DataFrame, context: int) -> DataFrame:
+    """Each anchor with ``rows``, its context's stored hours as an array of ``(at, value)``, the oldest first.
+
+    Hours and anchors meet in stretches of a series twice as long as a context. Hours late in a
+    stretch are in the next one too, so that every context lies whole in the stretch of its anchor.
+    """
+    at, last = F.unix_micros("ts"), F.unix_micros("last_ts")
+
+    def stretch(at: Column) -> Column:
+        return F.floor(at / F.lit(2 * context * HOUR_US))
+
+    stored = history.filter(F.col("series_id").isNotNull() & F.col("ts").isNotNull()).select(
+        "series_id", F.explode(F.sequence(stretch(at), stretch(at + F.lit((context - 1) * HOUR_US)))).alias("stretch"),
+        F.struct(at.alias("at"), "value").alias("hour"),
+    )
+    wanted = anchors.select("series_id", stretch(last).alias("stretch"), F.struct("origin", "last_ts").alias("anchor"))
+    met = stored.unionByName(wanted, allowMissingColumns=True).groupBy("series_id", "stretch").agg(
+        F.sort_array(F.collect_list("hour")).alias("hours"), F.collect_list("anchor").alias("anchors")
+    )
+    return met.select("series_id", "hours", F.inline("anchors")).select(
+        "series_id", "origin", "last_ts",
+        F.filter("hours", lambda h: (last - h["at"]).between(0, (context - 1) * HOUR_US) & ((last - h["at"]) % HOUR_US == 0))
+        .alias("rows"),
+    )
+
+
+def _quantile(ordered: Column, size: int, q: float) -> Column:
+    """The ``q`` quantile of a sorted array of ``size`` values, on a straight line between neighbours."""
+    place = (size - 1) * q
+    low, high = ordered[int(place)], ordered[min(int(place) + 1, size - 1)]
+    between = F.lit(int(place) + 1 - place) * low + F.lit(place - int(place)) * high
+    return F.when((low == high) | F.lit(place == int(place)), low).otherwise(between)
+
+
 def seasonal_naive(
     history: DataFrame,
     anchors: DataFrame,
@@ -55,41 +89,33 @@ def seasonal_naive(
     Forecasts: ``series_id, origin, step, ts, predicted_value, q10, q50, q90``.
     Skipped: ``series_id, origin, last_ts, present, known, reason``.
     """
-    rows = context_rows(history, anchors, context)
-    group = Window.partitionBy("series_id", "origin")
-    back = group.orderBy("i")
-    diff = F.col("value") - F.lead("value", DIFF_LAG).over(back)
-    staged = rows.select(
-        "series_id", "origin", "last_ts", "i", "ts", "value",
-        F.when(F.col("i") <= context - 1 - DIFF_LAG, diff).alias("d"),
-    )
-    scored = staged.select(
-        "*",
-        F.count(F.lit(1)).over(group).alias("present"),
-        F.count("value").over(group).alias("known"),
-        F.percentile("d", F.array(*[F.lit(q) for q in quantiles])).over(group).alias("qs"),
+    values = F.col("rows.value")
+    seen = _contexts(history, anchors, context).select(
+        "*", F.size("rows").cast("long").alias("present"), F.size(F.array_compact(values)).cast("long").alias("known")
     )
-    valid = (F.col("present") == context) & (F.col("known") == context)
-    lo, mid, hi = (F.col("qs")[j] for j in range(3))
-    forecasts = scored.filter(valid & (F.col("i") >= context - horizon)).select(
+    diffs = context - DIFF_LAG
+    later, earlier = F.slice(values, DIFF_LAG + 1, diffs), F.slice(values, 1, diffs)
+    back = F.unix_micros("last_ts") - F.col("at")
+    lo, mid, hi = (_quantile(F.col("diffs"), diffs, q) for q in quantiles)
+    forecasts = seen.filter((F.col("present") == context) & (F.col("known") == context)).select(
+        "series_id", "origin", "last_ts", "rows",
+        F.sort_array(F.zip_with(later, earlier, lambda a, b: a - b)).alias("diffs"),
+    ).select(
+        "series_id", "origin", "last_ts", lo.alias("lo"), mid.alias("mid"), hi.alias("hi"),
+        F.inline(F.slice("rows", 1, horizon)),
+    ).select(
         "series_id", "origin",
-        (F.lit(SEASON) - F.col("i")).cast("int").alias("step"),
-        F.timestamp_add("HOUR", F.lit(SEASON), F.col("ts")).alias("ts"),
+        (F.lit(SEASON) - back / F.lit(HOUR_US)).cast("int").alias("step"),
+        F.timestamp_micros(F.col("at") + F.lit(SEASON * HOUR_US)).alias("ts"),
         F.col("value").alias("predicted_value"),
-        (F.col("value") + lo - mid).alias("q10"),
+        (F.col("value") + F.col("lo") - F.col("mid")).alias("q10"),
         F.col("value").alias("q50"),
-        (F.col("value") + hi - mid).alias("q90"),
+        (F.col("value") + F.col("hi") - F.col("mid")).alias("q90"),
     )
-    seen = scored.groupBy("series_id", "origin").agg(
-        F.first("present").alias("present"), F.first("known").alias("known")
-    )
-    skipped = anchors.join(seen, ["series_id", "origin"], "left").select(
-        "series_id", "origin", "last_ts",
-        F.coalesce("present", F.lit(0)).alias("present"), F.coalesce("known", F.lit(0)).alias("known"),
-    ).filter((F.col("present") < context) | (F.col("known") < context)).withColumn(
-        "reason",
+    skipped = seen.filter((F.col("present") < context) | (F.col("known") < context)).select(
+        "series_id", "origin", "last_ts", "present", "known",
         F.when(F.col("present") < context, F.lit(f"context is not {context} consecutive stored hours"))
-        .otherwise(F.lit("context holds a NULL value")),
+        .otherwise(F.lit("context holds a NULL value")).alias("reason"),
     )
     return forecasts, skipped
 
