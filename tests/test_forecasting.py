@@ -115,3 +115,7 @@ def test_backtest_moves_stored_hours_not_contexts(spark, large_tables):
     rows, skipped = fc.seasonal_naive(history, fc.backtest_anchors(history, first, last))
     assert rows.count() == 2 * 27 * 48 and skipped.isEmpty()
     assert moved_rows(rows) < 2 * history.count()
+
+
+def test_backtest_scores_move_each_stored_hour_a_few_times(spark, root, large_tables):
+    assert moved_rows(f.backtest_mape_by_period(spark, root)) < 4 * f.read_table(spark, root, "history").count()
