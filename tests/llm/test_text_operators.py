@@ -217,6 +217,18 @@ def test_columns_named_like_an_operators_own_do_no_harm(spark):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0 and drop_toxic(docs.limit(0), labels).count() == 0
 
 
+def test_toxic_documents_go_and_other_columns_stay_out_of_python(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up texts; intervals cannot be passed to Python.
+    text = F.concat(F.when(F.col("doc_id") % 4 == 0, "vile grumblefoot ").otherwise("kind neighbour "), F.sha2(F.col("doc_id").cast("string"), 256))
+    docs = spark.range(80).select(F.col("id").alias("doc_id")).select("doc_id", text.alias("text"), F.expr("make_interval(0, 0, 0, int(doc_id))").alias("kept_for"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    clean = drop_toxic(docs, labels)
+    assert clean.dtypes == docs.dtypes and clean.count() == 60
+    assert clean.filter("doc_id % 4 = 0 or kept_for is null or cast(kept_for as string) <> cast(make_interval(0, 0, 0, int(doc_id)) as string)").isEmpty()
+
+
 def test_language_model_prefers_what_it_has_seen(spark, odd):
     from pyspark.sql import functions as F
 

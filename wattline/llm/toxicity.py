@@ -251,20 +251,17 @@ def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> ToxicityMod
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """``docs`` with ``toxicity`` from 0 to 1, by the whole text. Null and empty texts get the score of a text without hits.
 
-    A column ``toxicity`` that is there already is replaced.
+    A column ``toxicity`` that is there already is replaced. Only texts go to Python and only scores come back.
     """
-    docs = docs.drop("toxicity")
-    schema = docs.withColumn("toxicity", F.lit(0.0)).schema
-    place = docs.columns.index(text_column)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reader = model.reader()
-        for batch in batches:
-            features = [reader.features(t or "") for t in batch.column(place).to_pylist()]
-            scores = model.score(np.array(features).reshape(-1, 4))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, "toxicity"])
+        for batch in texts:
+            features = [reader.features(t.as_py() or "") for t in batch]
+            yield pa.array(model.score(np.array(features).reshape(-1, 4)))
 
-    return docs.mapInArrow(score, schema)
+    return docs.drop("toxicity").withColumn("toxicity", score(text_column))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -275,7 +272,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` (doc_id, text and any other columns, which stay as they are) without those whose toxicity reaches ``threshold``."""
-    scored = score_toxicity(docs.select("text", F.struct("*").alias("of")), fit_toxicity(labelled_texts(docs, labels)))
+    scored = score_toxicity(docs.select(F.struct("*").alias("of")), fit_toxicity(labelled_texts(docs, labels)), "of.text")
     return scored.filter(F.col("toxicity") < threshold).select("of.*")
 
 
