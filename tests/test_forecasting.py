@@ -117,5 +117,21 @@ def test_backtest_moves_stored_hours_not_contexts(spark, large_tables):
     assert moved_rows(rows) < 2 * history.count()
 
 
+def test_backtest_anchors_move_the_last_hours_before_origins_only(spark, large_tables):
+    from pyspark.sql import functions as F
+
+    start, step, fc = 1_700_000_000 // 3600 * 3600, 48 * 3600, f.fc
+    hours = [h for h in range(1_500) if h % 700 > 130 and h % 97]
+    history = spark.createDataFrame([(s, start + 3600 * h) for s in "ab" for h in hours], "series_id string, at long").select(
+        "series_id", F.timestamp_seconds("at").alias("ts")).repartition(3).localCheckpoint()
+    first, last = start + 3600 * 100, start + 3600 * 1_499
+    anchors = fc.backtest_anchors(history, F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(last)))
+    found = anchors.select("series_id", F.unix_seconds("origin"), F.unix_seconds("last_ts"))
+    wanted = [(s, o, max(start + 3600 * h for h in hours if start + 3600 * h <= o))
+              for s in "ab" for o in range(first, last + 1, step) if o >= start + 3600 * hours[0]]
+    assert sorted(map(tuple, found.collect())) == wanted
+    assert moved_rows(anchors) < history.count() / 5
+
+
 def test_backtest_scores_move_each_stored_hour_a_few_times(spark, root, large_tables):
     assert moved_rows(f.backtest_mape_by_period(spark, root)) < 4 * f.read_table(spark, root, "history").count()

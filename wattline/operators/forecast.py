@@ -59,7 +59,10 @@ def _contexts(history: DataFrame, anchors: DataFrame, context: int) -> DataFrame
         F.struct(at.alias("at"), "value").alias("hour"),
     )
     wanted = anchors.select("series_id", stretch(last).alias("stretch"), F.struct("origin", "last_ts").alias("anchor"))
-    met = stored.unionByName(wanted, allowMissingColumns=True).groupBy("series_id", "stretch").agg(
+    # Lists built before the move would have each task sort all that it reads, and so would few large parts after it.
+    parts = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    moved = stored.unionByName(wanted, allowMissingColumns=True).repartition(parts, "series_id", "stretch")
+    met = moved.groupBy("series_id", "stretch").agg(
         F.sort_array(F.collect_list("hour")).alias("hours"), F.collect_list("anchor").alias("anchors")
     )
     return met.select("series_id", "hours", F.inline("anchors")).select(
@@ -128,19 +131,21 @@ def latest_anchors(history: DataFrame) -> DataFrame:
 def backtest_anchors(history: DataFrame, first_origin: Column, end: Column, every_hours: int = 48) -> DataFrame:
     """Anchors for origins ``first_origin + every_hours * j`` up to ``end``.
 
-    For each origin the anchor is the series' last stored hour at or before it. Each
-    stored row hands out the origins between itself and the next stored row, so the
-    mapping is one window pass and an explode, with no join between rows and origins.
+    For each origin the anchor is the series' last stored hour at or before it. Only the last
+    row before each origin can be one, so the others go first. Each row left hands out the
+    origins between itself and the next one, with no join between rows and origins.
     """
     step = every_hours * HOUR_US
     w = Window.partitionBy("series_id").orderBy("ts")
     o0, e = F.unix_micros(first_origin), F.unix_micros(end)
-    marked = history.select("series_id", "ts", F.lead("ts").over(w).alias("_next"))
     t = F.unix_micros("ts")
+    following = F.greatest(F.ceil((t - o0) / F.lit(step)), F.lit(0)).cast("long")
+    last = history.filter("ts is not null").groupBy("series_id", following.alias("_following")).agg(F.max("ts").alias("ts"))
+    rows = last.select("series_id", "ts").unionByName(history.filter("ts is null").select("series_id", "ts"))
+    marked = rows.select("series_id", "ts", F.lead("ts").over(w).alias("_next"))
     until = F.least(F.coalesce(F.unix_micros("_next") - 1, e), e)
-    j_lo = F.greatest(F.ceil((t - o0) / F.lit(step)), F.lit(0)).cast("long")
     j_hi = F.floor((until - o0) / F.lit(step)).cast("long")
-    spans = marked.select("series_id", "ts", j_lo.alias("_lo"), j_hi.alias("_hi")).filter(
+    spans = marked.select("series_id", "ts", following.alias("_lo"), j_hi.alias("_hi")).filter(
         F.col("_lo") <= F.col("_hi")
     )
     return spans.select(
