@@ -3,14 +3,17 @@
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wattline.llm.components import connected_components
 from wattline.llm.decontaminate import find_passages, remove_passages
+from wattline.llm.hashing import shingle_sets
 from wattline.llm.html_text import extract_text
 from wattline.llm.language_model import score_texts
 from wattline.llm.line_dedup import remove_repeated_passages
@@ -52,6 +55,16 @@ def test_similar_sets_share_a_signature():
                 assert len(np.intersect1d(signatures(a, 90), signatures(b, 90)))
 
 
+def test_shingles_are_read_in_little_memory():
+    texts = pa.array([" ".join(f"w{i}" for i in range(n, n + 500)) for n in range(1_500)])
+    tracemalloc.start()
+    try:
+        assert {len(s) for s in shingle_sets(texts, 5)} == {496}
+        assert tracemalloc.get_traced_memory()[1] < 10 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = np.random.default_rng(2)
     base = [[f"w{x}" for x in rng.integers(0, 5000, 60)] for _ in range(6)]

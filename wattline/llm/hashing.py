@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are taken in runs of about this many bytes; temporary arrays are some forty times as large.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 
 _space = np.zeros(256, dtype=bool)
@@ -43,14 +43,14 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 def running_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(sums, inverse): bytes a to b have the hash ``(sums[b] - sums[a]) * inverse[a]`` wherever they stand, before mixing."""
     size = len(data)
-    powers, inverse = _powers(1 << max(21, size.bit_length()))
+    powers, inverse = _powers(BLOCK_BYTES if size < BLOCK_BYTES else 1 << max(21, size.bit_length()))
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(_values[data] * powers[:size], out=sums[1:])
     return sums, inverse
 
 
-def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, bounds of each text in them) for runs of texts; a null counts as an empty text."""
+def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, bounds of each text in them) for runs of texts of about ``size`` bytes; a null counts as an empty text."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "").cast(pa.large_binary())
     if not len(texts):
         return
@@ -59,7 +59,7 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + BLOCK_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
         yield first, data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
         first = last
 

@@ -40,6 +40,8 @@ START_WEIGHT = 0.3
 RATE = 0.5
 # Texts of about so many bytes together are read side by side.
 GROUP_BYTES = 1 << 18
+# Texts of like length are looked for among so many bytes.
+BLOCK_BYTES = 1 << 21
 # What a text teaches is taken in after so many bytes at least and at most; in between, after a sixteenth of what is read.
 LEAST_STEP, MOST_STEP = 32, 1024
 # Words with the highest counts, at most so many, are sent to every task; the others are joined.
@@ -187,7 +189,7 @@ def _learned(texts: DataFrame) -> tuple[BitCode, np.ndarray]:
     def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(END + 1, np.int64)
         for batch in batches:
-            for _, data, bounds in text_blocks(batch.column(0)):
+            for _, data, bounds in text_blocks(batch.column(0), BLOCK_BYTES):
                 counts[:END] += np.bincount(data, minlength=END)
                 counts[END] += len(bounds) - 1
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(END + 1)), pa.array(counts)], names=["symbol", "count"])
@@ -200,7 +202,7 @@ def _learned(texts: DataFrame) -> tuple[BitCode, np.ndarray]:
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(2 * CONTEXTS << SLOT_BITS, np.uint32)
         for batch in batches:
-            for _, data, bounds in text_blocks(batch.column(0)):
+            for _, data, bounds in text_blocks(batch.column(0), BLOCK_BYTES):
                 block = Texts(data, bounds, code)
                 for group in block.groups():
                     for a in range(0, int(np.diff(bounds)[group[0]]) + 1, GROUP_BYTES):
@@ -231,7 +233,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             train = np.asarray(batch.column(1).cast(pa.int8()))
-            for first, data, bounds in text_blocks(batch.column(0)):
+            for first, data, bounds in text_blocks(batch.column(0), BLOCK_BYTES):
                 text, hashes, _, _ = word_hashes(data, bounds)
                 keys, counts = np.unique(hashes[train[first + text] == 1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["hash", "count"])
@@ -282,7 +284,7 @@ def score_texts(docs: DataFrame, train: Column, text_column: str = "text") -> Da
         (common, counts), table = lists.value, shared.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for first, data, bounds in text_blocks(batch.column(1)):
+            for first, data, bounds in text_blocks(batch.column(1), BLOCK_BYTES):
                 text, hashes, _, _ = word_hashes(data, bounds)
                 n = len(bounds) - 1
                 at = np.minimum(np.searchsorted(common, hashes), max(len(common) - 1, 0))

@@ -29,6 +29,8 @@ CANDIDATE_LIMIT = 1_000_000
 # Larger groups of candidates are compared in parts of about this many sets, and so many shingles or bits at a time.
 PART_SETS = 500
 PART_SHINGLES = 4_096
+# Results of so many texts are held at a time.
+PART_TEXTS = 1_000
 
 
 @lru_cache(maxsize=100_000)
@@ -93,11 +95,16 @@ def _can_be_similar(both: np.ndarray, bits_a: np.ndarray, bits_b: np.ndarray, a:
     return 100 * most >= percent * (a + b - most)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(start, PART_TEXTS) for start in range(0, len(batch), PART_TEXTS))
+
+
 def _sets(docs: DataFrame, id_column: str, text_column: str, width: int, percent: int) -> DataFrame:
     """(id, n_shingles, set: hash of the whole set, signatures, bits: its bitmap)."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             sizes, keys, found, bits = [], [], [], []
             for s in shingle_sets(batch.column(1), width):
                 sizes.append(len(s))
@@ -183,7 +190,7 @@ def _shingles(docs: DataFrame, width: int) -> DataFrame:
     """(set, shingles) for rows of (set, text)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             found = [s.view(np.int64) for s in shingle_sets(batch.column(1), width)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["set", "shingles"])
 
