@@ -21,7 +21,7 @@ from wattline.llm.near_duplicates import keep_one_of_each, near_duplicates, sign
 from wattline.llm.near_vectors import near_vectors
 from wattline.llm.packing import pack_documents
 from wattline.llm.sharding import shard_documents
-from wattline.llm.toxicity import Lexicon, drop_toxic, fit_toxicity, score_toxicity
+from wattline.llm.toxicity import Lexicon, TextReader, drop_toxic, fit_toxicity, score_toxicity
 from wattline.llm.transcripts import ROLES, RoleModel, parse_transcripts
 
 DOCS = "doc_id long, text string, lang string, rows long"
@@ -197,6 +197,18 @@ def test_lexicon_finds_misspellings_and_endings():
     assert dict(lexicon.match("dunderheads")) == {1: 0} and not lexicon.match("oak") and not lexicon.match("block")
 
 
+def test_words_without_a_hit_take_little_memory():
+    reader = TextReader(Lexicon([("dreadful", False)]), {(0, 0): 2.0})
+    tracemalloc.start()
+    try:
+        for n in range(0, 250_000, 5_000):
+            assert reader.features(" ".join(f"w{i}" for i in range(n, n + 5_000))) == [1.0, 0.0, 0.0, 0.0]
+        assert tracemalloc.get_traced_memory()[1] < 16_000_000
+    finally:
+        tracemalloc.stop()
+    assert reader.features("w1 dreadful w2")[1] == 2.0
+
+
 def test_toxicity_learns_words_and_spares_quotations(spark):
     # Made-up texts; the insult is a harmless stand-in.
     rng = np.random.default_rng(4)

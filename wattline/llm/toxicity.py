@@ -28,7 +28,7 @@ QUOTED_WEIGHT = 0.25
 THRESHOLD = 0.3
 QUOTE_START, QUOTE_END = tuple("\"'«„“‘‹"), re.compile(r"[\"'»“”’›][.,;:!?]*$")
 PART = re.compile(r"\w+")
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 # Labels up to this many rows are sent to every task instead of moving the texts.
 LABEL_LIMIT = 1_000_000
 
