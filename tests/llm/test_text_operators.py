@@ -23,6 +23,7 @@ from wattline.llm.packing import pack_documents
 from wattline.llm.sharding import shard_documents
 from wattline.llm.toxicity import Lexicon, TextReader, drop_toxic, fit_toxicity, score_toxicity
 from wattline.llm.transcripts import ROLES, RoleModel, parse_transcripts
+from wattline.llm.workers import releasing
 
 DOCS = "doc_id long, text string, lang string, rows long"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -254,6 +255,24 @@ def test_toxic_documents_go_and_other_columns_stay_out_of_python(spark):
     assert clean.filter("doc_id % 4 = 0 or kept_for is null or cast(kept_for as string) <> cast(make_interval(0, 0, 0, int(doc_id)) as string)").isEmpty()
 
 
+def test_a_task_leaves_no_free_memory_with_its_worker():
+    def held() -> int:
+        with open("/proc/self/statm") as sizes:
+            return int(sizes.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    kept = []
+
+    def task(batches):
+        rows = [bytes(1_000) for _ in range(200_000)]
+        kept.extend(rows[::1_000])  # what lies between these stays with the process unless it is given back
+        yield from batches
+
+    for run, left in ((task, True), (releasing(task), False)):
+        before = held()
+        assert list(run(iter([1, 2]))) == [1, 2]
+        assert (held() - before > 100_000_000) == left
+
+
 def test_language_model_prefers_what_it_has_seen(spark, odd):
     from pyspark.sql import functions as F
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.llm.storage import materialize
+from wattline.llm.workers import releasing
 
 # A task joins up about this many links at a time.
 JOINED_LINKS = 1_000_000
@@ -34,6 +35,7 @@ def smallest_reached(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _joined(links: DataFrame) -> DataFrame:
     """Links that connect the same nodes: each to the smallest one that it reaches within a task's share of ``links``."""
 
+    @releasing
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
             nodes, roots = smallest_reached(*(np.concatenate([np.asarray(h.column(c)) for h in held]) for c in "ab"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wattline.llm.hashing import chain, text_blocks, word_hashes
 from wattline.llm.storage import materialize
+from wattline.llm.workers import releasing
 from wattline.session import small_side
 
 # Lines of at least so many words are chunks of their own; among shorter ones every second place is a border.
@@ -75,6 +76,7 @@ def _without_blank_lines(chunk: bytes) -> bytes:
 def _read_chunks(docs: DataFrame, with_text: bool) -> DataFrame:
     """The chunks of rows of (_doc, text)."""
 
+    @releasing
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, bounds in text_blocks(batch.column(1)):

@@ -22,6 +22,7 @@ from wattline.llm.cells import local_components, pair_cells, whole_cells
 from wattline.llm.components import connected_components
 from wattline.llm.hashing import mix, shingle_sets
 from wattline.llm.storage import materialize
+from wattline.llm.workers import releasing
 from wattline.session import small_side
 
 # Lists of candidates up to this many rows are sent to every task instead of moving the texts.
@@ -103,6 +104,7 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(docs: DataFrame, id_column: str, text_column: str, width: int, percent: int) -> DataFrame:
     """(id, n_shingles, set: hash of the whole set, signatures, bits: its bitmap)."""
 
+    @releasing
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
             sizes, keys, found, bits = [], [], [], []
@@ -138,6 +140,7 @@ def _groups_once(members: DataFrame) -> DataFrame:
 def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that can be similar enough, by the sizes and bitmaps in ``nodes``."""
 
+    @releasing
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             of_a, of_b = batch.column("bits_a"), batch.column("bits_b")
@@ -162,6 +165,7 @@ def _possible_elsewhere(members: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all ``members`` (node, signature, component, n, bits) that can be similar to one of the same
     signature but of another component."""
 
+    @releasing
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in whole_cells(batches):
             maps, size, component = cell["bits"].combine_chunks(), np.asarray(cell["n"]), np.asarray(cell["component"])
@@ -189,6 +193,7 @@ def _possible_elsewhere(members: DataFrame, percent: int) -> DataFrame:
 def _shingles(docs: DataFrame, width: int) -> DataFrame:
     """(set, shingles) for rows of (set, text)."""
 
+    @releasing
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
             found = [s.view(np.int64) for s in shingle_sets(batch.column(1), width)]
@@ -231,6 +236,7 @@ def _links_among(sets: DataFrame, percent: int) -> DataFrame:
             total += part @ part.T
         return total
 
+    @releasing
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in whole_cells(batches):
             held = [np.asarray(s.values) for s in cell["shingles"]]

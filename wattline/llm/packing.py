@@ -15,6 +15,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.llm.workers import releasing
+
 SEQUENCE_TOKENS = 1024
 # How the byte-level encoding splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -99,6 +101,7 @@ def pack_documents(
     end = np.array([end_id], "<u4").tobytes()
     kind = docs.schema[id_column].dataType.simpleString()
 
+    @releasing
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoding(tokenizer)
         windows = Windows(length, TaskContext.get().partitionId() << 40)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.llm.hashing import mix, shingle_sets
+from wattline.llm.workers import releasing
 from wattline.session import small_side
 
 # The lexicon and its weights are fitted on at most so many labelled texts of each kind, picked by hash.
@@ -216,7 +217,9 @@ def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> ToxicityMod
     # Only hashes are sorted; the driver then gets the texts of the chosen ones.
     keys = labelled.groupBy("key").agg(F.max("toxic").alias("toxic"))
     chosen = dict(r for kind in (0, 1) for r in keys.filter(F.col("toxic") == kind).orderBy("key").limit(sample).collect())
-    wanted = F.broadcast(labelled.sparkSession.createDataFrame(list(chosen.items()), "key long, toxic int"))
+    # Rows of an Arrow table need no Python workers to become a DataFrame.
+    chosen = pa.table({"key": pa.array(chosen.keys(), pa.int64()), "toxic": pa.array(chosen.values(), pa.int32())})
+    wanted = F.broadcast(labelled.sparkSession.createDataFrame(chosen))
     texts = labelled.select("key", "text").join(wanted, "key").dropDuplicates(["key"]).collect()
     rows = sorted(texts, key=lambda r: (r["toxic"], r["key"]))
     rows = [rows[i] for i in unlike([r["text"] for r in rows])]
@@ -255,6 +258,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     """
 
     @F.arrow_udf("double")
+    @releasing
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reader = model.reader()
         for batch in texts:
