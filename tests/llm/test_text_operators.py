@@ -15,7 +15,7 @@ from wattline.llm.components import connected_components
 from wattline.llm.decontaminate import find_passages, remove_passages
 from wattline.llm.hashing import shingle_sets
 from wattline.llm.html_text import extract_text
-from wattline.llm.language_model import score_texts
+from wattline.llm.language_model import LONGEST, BitCode, cut, learned_pieces, score_texts
 from wattline.llm.line_dedup import remove_repeated_passages
 from wattline.llm.near_duplicates import keep_one_of_each, near_duplicates, signatures
 from wattline.llm.near_vectors import near_vectors
@@ -296,6 +296,24 @@ def test_language_model_reads_words_in_order_and_learns_on_the_way(spark):
     assert found[4]["score"] > 1.7 * found[3]["score"]
 
 
+def test_frequent_words_are_written_in_few_bits():
+    words = ["the", "river", "stone", "over"]
+    heads = np.array([list(w.ljust(LONGEST, "\0").encode()) for w in words], np.uint8)
+    pieces = learned_pieces(heads, np.array([50, 30, 20, 10]))
+    texts = ["the river over the stone", "The RIVER, overthe\n\u00fcst", "", "h", "H", "the " * 50 + "x" * 99]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    bounds = np.append(0, np.cumsum([len(t.encode()) for t in texts]))
+    start, symbol = cut(data, bounds, pieces)
+    # Every text begins with a piece of its own, and the pieces of a text tell its bytes.
+    assert set(bounds[:-1]) - {len(data)} <= set(start.tolist()) and (np.diff(start) > 0).all() and start[0] == 0
+    known = {}
+    for a, b, piece in zip(start, np.append(start[1:], len(data)), symbol):
+        assert known.setdefault(piece, data[a:b].tobytes()) == data[a:b].tobytes()
+    counts = np.bincount(symbol, minlength=257 + len(pieces))
+    letters = np.bincount(data, minlength=257)
+    assert (counts * BitCode.of(counts).length).sum() < 0.6 * (letters * BitCode.of(letters).length).sum()
+
+
 def test_a_score_depends_on_the_text_alone(spark):
     from pyspark.sql import functions as F
 
